@@ -310,3 +310,41 @@ def out_of_stock_films_by_date(spark: SparkSession, root: str, out: str | None =
     """Out-of-stock films per date, read from the landed feed (landing it first)."""
     landed = feed_ingest_by_date(spark, root, out)
     return feed.out_of_stock_films_by_date(landed, RentalTables(spark, root).film)
+
+
+# Exports and the all-reports run ---------------------------------------------
+
+EXPORTED_TABLES = ("category", "city", "address", "inventory", "renter")
+
+
+def table_set_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export category, city, address, inventory and renter as CSV; rows written per table."""
+    from rentwise.sources.csv_export import export_table_set
+    t = RentalTables(spark, root)
+    path = out or default_out(spark, "table_set_csv_export", root)
+    return export_table_set(t.table, {name: None for name in EXPORTED_TABLES}, path)
+
+
+TABLE_SET_CSV_EXPORT_SQL = """SELECT 'category' AS table_name, count(*) AS row_count FROM category
+UNION ALL SELECT 'city', count(*) FROM city
+UNION ALL SELECT 'address', count(*) FROM address
+UNION ALL SELECT 'inventory', count(*) FROM inventory
+UNION ALL SELECT 'renter', count(*) FROM renter"""
+
+
+def table_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export address as CSV and return the export read back with the table's schema."""
+    from rentwise.sources.csv_export import read_csv_export, write_csv
+    address = RentalTables(spark, root).address
+    path = out or default_out(spark, "table_csv_export", root) + "/address"
+    write_csv(address, path, address.columns)
+    return read_csv_export(spark, path, address.schema)
+
+
+TABLE_CSV_EXPORT_SQL = "SELECT * FROM address"
+
+
+def rental_reports_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run all rental reports and write each to its own folder; one row per report."""
+    from rentwise.plans.run_all import run_rental_reports
+    return run_rental_reports(spark, root, out or default_out(spark, "rental_reports_run", root))
