@@ -27,12 +27,14 @@ CITY_SEGMENT = "city_contains"
 
 def _segment_totals(current: DataFrame, renter: DataFrame, address: DataFrame, city: DataFrame,
                     inventory: DataFrame, film_category: DataFrame, film: DataFrame, category: DataFrame,
-                    value: Column, title_match: Column, city_mark: str) -> DataFrame:
+                    value: Column, title_match: Column, city_mark: str,
+                    outside_adds_zero: bool = True) -> DataFrame:
     """(category_id, name, title_total, city_total) of ``value`` per category.
 
-    Out-of-segment rows add 0 and NULL values are skipped, so a total is NULL
-    only when every joined row of the category is in the segment with a NULL
-    value.
+    NULL values are skipped.  With ``outside_adds_zero`` out-of-segment rows
+    add 0, so a total is NULL only when every joined row of the category is in
+    the segment with a NULL value; without it they add nothing, so a total is
+    NULL when the category has no counted row in the segment.
     """
     rentals = (rentals_with_film(current, inventory)
                .groupBy("customer_id", "film_id").agg(F.sum(value).alias("v")))
@@ -41,12 +43,12 @@ def _segment_totals(current: DataFrame, renter: DataFrame, address: DataFrame, c
     per_film = (rentals.join(in_city, "customer_id")
                        .groupBy("film_id", "in_city").agg(F.sum("v").alias("v")))
     films = film.select("film_id", title_match.alias("in_title"))
-    zero = F.lit(0).cast("bigint")
+    outside = F.lit(0 if outside_adds_zero else None).cast("bigint")
     per_category = (per_film.join(films, "film_id")
                             .join(film_category_pairs(film_category), "film_id")
                             .groupBy("category_id")
-                            .agg(F.sum(F.when(F.col("in_title"), F.col("v")).otherwise(zero)).alias("title_total"),
-                                 F.sum(F.when(F.col("in_city"), F.col("v")).otherwise(zero)).alias("city_total")))
+                            .agg(F.sum(F.when(F.col("in_title"), F.col("v")).otherwise(outside)).alias("title_total"),
+                                 F.sum(F.when(F.col("in_city"), F.col("v")).otherwise(outside)).alias("city_total")))
     return (per_category.join(category.select("category_id", "name"), "category_id")
                         .select("category_id", "name", "title_total", "city_total"))
 
@@ -124,7 +126,8 @@ def top_category_fractional_hours(current: DataFrame, renter: DataFrame, address
     returned = current.filter(F.col("return_date").isNotNull())
     seconds = epoch_seconds("return_date") - epoch_seconds("rental_date")
     totals = _segment_totals(returned, renter, address, city, inventory, film_category, film, category,
-                             seconds, F.col("title").startswith(title_prefix), city_mark)
+                             seconds, F.col("title").startswith(title_prefix), city_mark,
+                             outside_adds_zero=False)
     rows = []
     for segment, column in ((TITLE_SEGMENT, "title_total"), (CITY_SEGMENT, "city_total")):
         in_segment = totals.filter(F.col(column).isNotNull())
