@@ -301,7 +301,7 @@ def feed_request_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_ingest_by_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land the newest usable fetch of every (store, date) and return the landed records."""
-    path = out or default_out(spark, "feed_ingest_by_date", root)
+    path = out or default_out(spark, "feed_landed", root)
     feed.land_feed(RentalTables(spark, root).stock_feed, path)
     return feed.read_landed(spark, path)
 
