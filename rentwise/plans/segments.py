@@ -13,7 +13,7 @@ large share of rentals is already collapsed before it meets the renter table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.time import epoch_seconds, whole_hours
@@ -97,13 +97,23 @@ def top_category_whole_hours(current: DataFrame, renter: DataFrame, address: Dat
     """
     wide = category_segment_hours(current, renter, address, city, inventory, film_category, film,
                                   category, title_prefix, city_mark)
-    long = wide.select("category_id", "name", F.expr(
-        f"stack(2, '{TITLE_SEGMENT}', title_hours, '{CITY_SEGMENT}', city_hours) AS (segment, hours)"))
-    best = long.groupBy("segment").agg(F.max("hours").alias("hours"))
-    return (long.join(best, ["segment", "hours"], "left_semi")
+    long = _by_segment(wide, "title_hours", "city_hours", "hours")
+    best = F.max("hours").over(Window.partitionBy("segment"))
+    return (long.withColumn("_best", best).filter(F.col("hours") == F.col("_best"))
                 .select("category_id", "name", "hours", "segment"))
 
 
+def _by_segment(wide: DataFrame, title_col: str, city_col: str, value: str) -> DataFrame:
+    """One row per (category, segment) from the side-by-side totals.
+
+    The result has one row per category and segment, so a window over a
+    segment holds at most as many rows as there are categories (a small,
+    fixed table) and the wide totals are computed once for both segments.
+    """
+    return wide.select("category_id", "name", F.expr(
+        f"stack(2, '{TITLE_SEGMENT}', {title_col}, '{CITY_SEGMENT}', {city_col}) AS (segment, {value})"))
+
+
 TOP_CATEGORY_WHOLE_HOURS_SQL = _SEGMENT_HOURS + """, long AS (
   SELECT category_id, name, title_hours AS hours, 'title_prefix' AS segment FROM seg
   UNION ALL SELECT category_id, name, city_hours, 'city_contains' FROM seg)
@@ -128,14 +138,12 @@ def top_category_fractional_hours(current: DataFrame, renter: DataFrame, address
     totals = _segment_totals(returned, renter, address, city, inventory, film_category, film, category,
                              seconds, F.col("title").startswith(title_prefix), city_mark,
                              outside_adds_zero=False)
-    rows = []
-    for segment, column in ((TITLE_SEGMENT, "title_total"), (CITY_SEGMENT, "city_total")):
-        in_segment = totals.filter(F.col(column).isNotNull())
-        best = in_segment.orderBy(F.col(column).desc(), F.col("category_id").asc()).limit(1)
-        rows.append(best.select("category_id", "name",
-                                (F.col(column).cast("double") / F.lit(3600.0)).alias("hours"),
-                                F.lit(segment).alias("segment")))
-    return rows[0].unionByName(rows[1])
+    long = _by_segment(totals, "title_total", "city_total", "seconds").filter(F.col("seconds").isNotNull())
+    first = F.row_number().over(Window.partitionBy("segment").orderBy(F.col("seconds").desc(),
+                                                                      F.col("category_id").asc()))
+    return (long.withColumn("_n", first).filter(F.col("_n") == 1)
+                .select("category_id", "name", (F.col("seconds").cast("double") / F.lit(3600.0)).alias("hours"),
+                        "segment"))
 
 
 TOP_CATEGORY_FRACTIONAL_HOURS_SQL = _JOINED + """, t AS (
