@@ -199,23 +199,23 @@ def actors_by_rentals_top10(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_category_lines(spark: SparkSession, root: str) -> DataFrame:
     t = RentalTables(spark, root)
-    return revenue.payment_category_lines(_payments(t), _current(t), t.inventory, t.film_category)
+    return revenue.payment_category_lines(t.payment, _current(t), t.inventory, t.film_category)
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = RentalTables(spark, root)
-    return revenue.category_revenue(_payments(t), _current(t), t.inventory, t.film_category, t.fixed("category"))
+    return revenue.category_revenue(t.payment, _current(t), t.inventory, t.film_category, t.fixed("category"))
 
 
 def top_revenue_category(spark: SparkSession, root: str) -> DataFrame:
     t = RentalTables(spark, root)
-    return revenue.top_revenue_category(_payments(t), _current(t), t.inventory, t.film_category,
+    return revenue.top_revenue_category(t.payment, _current(t), t.inventory, t.film_category,
                                         t.fixed("category"))
 
 
 def top_films_by_revenue_with_ties(spark: SparkSession, root: str) -> DataFrame:
     t = RentalTables(spark, root)
-    return revenue.top_films_by_revenue_with_ties(_payments(t), _current(t), t.inventory)
+    return revenue.top_films_by_revenue_with_ties(t.payment, _current(t), t.inventory)
 
 
 def payment_totals_per_customer(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,16 @@ def rentals_with_film(current: DataFrame, inventory: DataFrame) -> DataFrame:
 def with_rental_id(payments: DataFrame) -> DataFrame:
     """Payments that name a rental."""
     return payments.filter(F.col("rental_id").isNotNull())
+
+
+def rental_payments(payment: DataFrame) -> DataFrame:
+    """Distinct payments that name a rental, hash-partitioned by rental_id.
+
+    Copies of a payment share its rental_id, so once the extract is
+    partitioned by rental_id the repeats can be removed -- and the payments of
+    a rental summed, and joined to the current rentals, which the version
+    merge already partitions by rental_id -- without any further exchange.  A
+    rental has only a few payments, so the partitioning has no hot key.
+    """
+    return (with_rental_id(payment).repartition("rental_id")
+            .dropDuplicates(["rental_id", "payment_id"]))

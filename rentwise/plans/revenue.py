@@ -9,8 +9,8 @@ from rentwise.operators.ranking import top_k, top_k_with_ties
 from rentwise.plans.clean import (
     CURRENT_RENTALS_SQL,
     film_category_pairs,
+    rental_payments,
     rentals_with_film,
-    with_rental_id,
 )
 
 MONEY_SUM = "decimal(22,2)"
@@ -28,43 +28,46 @@ _CATEGORY_REVENUE = _FILM_REVENUE + """, category_revenue AS (
 """
 
 
-def revenue_per_film(payments: DataFrame, current: DataFrame, inventory: DataFrame) -> DataFrame:
+def revenue_per_film(payment: DataFrame, current: DataFrame, inventory: DataFrame) -> DataFrame:
     """Exact decimal revenue per film_id from payments that reach a known copy.
 
-    Payments are summed per rental first (a partial aggregate), so the join to
-    current rentals carries one row per rental instead of one per payment.
+    ``payment`` is the raw extract.  Distinct payments are summed per rental
+    and joined to the current rentals in the partitioning by rental_id they
+    share, so only one row per paid rental moves on to the copy lookup.
     """
-    per_rental = (with_rental_id(payments).groupBy("rental_id")
-                  .agg(F.sum("amount").alias("revenue")))
-    films = rentals_with_film(current.select("rental_id", "inventory_id"), inventory)
-    return (per_rental.join(films, "rental_id")
-                      .groupBy("film_id").agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
+    per_rental = rental_payments(payment).groupBy("rental_id").agg(F.sum("amount").alias("revenue"))
+    paid = per_rental.join(current.select("rental_id", "inventory_id"), "rental_id")
+    return (rentals_with_film(paid, inventory)
+            .groupBy("film_id").agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
 
 
-def category_revenue_unsorted(payments: DataFrame, current: DataFrame, inventory: DataFrame,
+def category_revenue_unsorted(payment: DataFrame, current: DataFrame, inventory: DataFrame,
                               film_category: DataFrame, category: DataFrame) -> DataFrame:
-    """Revenue credited to each category; a film's full revenue goes to each of its categories."""
-    per_category = (revenue_per_film(payments, current, inventory)
+    """Revenue credited to each category; a film's full revenue goes to each of its categories.
+
+    ``payment`` is the raw extract (repeats are removed here).
+    """
+    per_category = (revenue_per_film(payment, current, inventory)
                     .join(film_category_pairs(film_category), "film_id")
                     .groupBy("category_id").agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
     return (per_category.join(category.select("category_id", "name"), "category_id")
                         .select("category_id", "name", "revenue"))
 
 
-def category_revenue(payments: DataFrame, current: DataFrame, inventory: DataFrame,
+def category_revenue(payment: DataFrame, current: DataFrame, inventory: DataFrame,
                      film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Revenue of every credited category, highest first, then by category id."""
-    return category_revenue_unsorted(payments, current, inventory, film_category, category).orderBy(
+    return category_revenue_unsorted(payment, current, inventory, film_category, category).orderBy(
         F.col("revenue").desc_nulls_last(), F.col("category_id").asc())
 
 
 CATEGORY_REVENUE_SQL = _CATEGORY_REVENUE + "SELECT * FROM category_revenue ORDER BY revenue DESC, category_id"
 
 
-def top_revenue_category(payments: DataFrame, current: DataFrame, inventory: DataFrame,
+def top_revenue_category(payment: DataFrame, current: DataFrame, inventory: DataFrame,
                          film_category: DataFrame, category: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` categories with the greatest revenue, ties by smaller category id."""
-    return top_k(category_revenue_unsorted(payments, current, inventory, film_category, category),
+    return top_k(category_revenue_unsorted(payment, current, inventory, film_category, category),
                  "revenue", k, ["category_id"])
 
 
@@ -72,12 +75,12 @@ TOP_REVENUE_CATEGORY_SQL = _CATEGORY_REVENUE + (
     "SELECT * FROM category_revenue ORDER BY revenue DESC, category_id LIMIT 1")
 
 
-def payment_category_lines(payments: DataFrame, current: DataFrame, inventory: DataFrame,
+def payment_category_lines(payment: DataFrame, current: DataFrame, inventory: DataFrame,
                            film_category: DataFrame) -> DataFrame:
     """Each payment traced through rental, copy and film to every category it credits."""
-    films = rentals_with_film(current.select("rental_id", "inventory_id"), inventory)
-    return (with_rental_id(payments).select("payment_id", "rental_id", "amount")
-            .join(films, "rental_id")
+    paid = (rental_payments(payment).select("payment_id", "rental_id", "amount")
+            .join(current.select("rental_id", "inventory_id"), "rental_id"))
+    return (rentals_with_film(paid, inventory)
             .join(film_category_pairs(film_category), "film_id")
             .select("payment_id", "rental_id", "film_id", "category_id", "amount"))
 
@@ -87,10 +90,10 @@ FROM pay p JOIN cur r USING (rental_id) JOIN inventory i ON i.inventory_id = r.i
 JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON fc.film_id = i.film_id"""
 
 
-def top_films_by_revenue_with_ties(payments: DataFrame, current: DataFrame, inventory: DataFrame,
+def top_films_by_revenue_with_ties(payment: DataFrame, current: DataFrame, inventory: DataFrame,
                                    k: int = 3) -> DataFrame:
     """Films in the top ``k`` revenue ranks, every tie kept."""
-    return top_k_with_ties(revenue_per_film(payments, current, inventory), "revenue", k)
+    return top_k_with_ties(revenue_per_film(payment, current, inventory), "revenue", k)
 
 
 TOP_FILMS_BY_REVENUE_WITH_TIES_SQL = _FILM_REVENUE + """SELECT film_id, CAST(revenue AS DECIMAL(22,2)) AS revenue FROM (
