@@ -1,14 +1,18 @@
 """Run every rental report in one job and write each result to its own folder.
 
-The two cleaned inputs every report shares -- the current version of each
-rental and the payments without repeats -- are computed once and written to
-the output folder, which also cuts their lineage; all reports then read
-those written tables instead of re-merging the raw extracts.  Reports are
-independent Spark jobs submitted from a few driver threads.
+The cleaned inputs every report shares -- the current version of each rental
+and the payments without repeats -- are computed once and written to the
+output folder, which also cuts their lineage; all reports then read those
+written tables instead of re-merging the raw extracts.  The current rentals
+and the copies are written bucketed by inventory_id with the same bucket
+count, so the rental-to-copy join that most reports start with reads both
+sides already co-partitioned and shuffles neither.  Reports are independent
+Spark jobs submitted from a few driver threads.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +44,35 @@ def report_set(t: RentalTables, current: DataFrame, payments: DataFrame) -> dict
     }
 
 
-def run_rental_reports(spark: SparkSession, root: str, out: str, parallel: int = 4) -> DataFrame:
+def bucketed(df: DataFrame, name: str, path: str, column: str, buckets: int) -> DataFrame:
+    """Write ``df`` at ``path`` as a table bucketed and sorted by ``column``; return it."""
+    (df.write.mode("overwrite").bucketBy(buckets, column).sortBy(column)
+       .option("path", path).format("parquet").saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
+class _CopiesFirst(RentalTables):
+    """The run's tables, with ``inventory`` replaced by its bucketed copy."""
+
+    def __init__(self, spark: SparkSession, root: str, inventory: DataFrame):
+        super().__init__(spark, root)
+        self._frames["inventory"] = inventory
+
+
+def run_rental_reports(spark: SparkSession, root: str, out: str, parallel: int = 4,
+                       buckets: int | None = None) -> DataFrame:
     """Write every report under ``out/<report>/`` and return (report, row_count, path)."""
-    t = RentalTables(spark, root)
     out = out.rstrip("/")
-    clean.current_rentals(t.rental).write.mode("overwrite").parquet(f"{out}/_inputs/current_rentals")
-    clean.distinct_payments(t.payment).write.mode("overwrite").parquet(f"{out}/_inputs/payments")
-    current = spark.read.parquet(f"{out}/_inputs/current_rentals")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = uuid.uuid4().hex[:12]
+    raw = RentalTables(spark, root)
+    current = bucketed(clean.current_rentals(raw.rental), f"rentwise_current_rentals_{run}",
+                       f"{out}/_inputs/current_rentals", "inventory_id", buckets)
+    inventory = bucketed(raw.inventory, f"rentwise_inventory_{run}", f"{out}/_inputs/inventory",
+                         "inventory_id", buckets)
+    clean.distinct_payments(raw.payment).write.mode("overwrite").parquet(f"{out}/_inputs/payments")
     payments = spark.read.parquet(f"{out}/_inputs/payments")
+    t = _CopiesFirst(spark, root, inventory)
     reports = report_set(t, current, payments)
 
     def write(name: str) -> tuple[str, int, str]:
