@@ -90,8 +90,9 @@ def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, toke
                   partitions: int = 8, timeout: float = 30.0) -> DataFrame:
     """One staged response row per (store_id, request_date) row of ``requests``.
 
-    Connection errors and timeouts become rows with a NULL status and the
-    error text, so every requested pair is accounted for.
+    ``data_url`` may contain ``{store_id}``, filled in per request, to address
+    each store's feed.  Connection errors and timeouts become rows with a NULL
+    status and the error class, so every requested pair is accounted for.
     """
     headers = {"Authorization": f"JWT {token}"}
 
@@ -101,7 +102,8 @@ def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, toke
             for store_id, day in zip(batch["store_id"], batch["request_date"]):
                 day = pd.Timestamp(day).date()
                 try:
-                    status, body = transport.get_json(data_url, {"date": day.isoformat()}, headers, timeout)
+                    url = data_url.format(store_id=int(store_id))
+                    status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
                     error = None
                 except Exception as err:  # network failures are reported as rows
                     status, body, error = None, None, type(err).__name__

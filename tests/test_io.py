@@ -111,6 +111,7 @@ class MadeUpFeed:
 
     def get_json(self, url, payload, headers, timeout):
         assert headers == {"Authorization": "JWT tok"}
+        assert url.startswith("https://feed.invalid/stores/") and url.endswith("/data")
         if payload["date"] == "2026-01-02":
             return 404, '{"error": "status 404"}'
         return 200, json.dumps([{"date": payload["date"], "product_id": 7}])
@@ -121,7 +122,7 @@ def test_fetch_reports_failures_as_rows(spark):
     token = get_token(transport, "https://feed.invalid/auth", "user", "secret")
     requests = spark.createDataFrame([(1, D1), (1, D2), (2, D1)], "store_id bigint, request_date date")
     got = sorted((r.store_id, str(r.request_date), r.status)
-                 for r in fetch_by_date(requests, transport, "https://feed.invalid/data", token, 2).collect())
+                 for r in fetch_by_date(requests, transport, "https://feed.invalid/stores/{store_id}/data", token, 2).collect())
     assert got == [(1, "2026-01-01", 200), (1, "2026-01-02", 404), (2, "2026-01-01", 200)]
 
 
