@@ -348,3 +348,18 @@ def rental_reports_run(spark: SparkSession, root: str, out: str | None = None) -
     """Run all rental reports and write each to its own folder; one row per report."""
     from rentwise.plans.run_all import run_rental_reports
     return run_rental_reports(spark, root, out or default_out(spark, "rental_reports_run", root))
+
+
+# Further reports ---------------------------------------------------------------
+
+def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals kept past their film's rental duration, open ones judged at the extract's latest update."""
+    from pyspark.sql import functions as F
+    t = RentalTables(spark, root)
+    as_of = t.rental.agg(F.max("last_update")).scalar()
+    return rentals.overdue_rentals(_current(t), t.inventory, t.film, as_of)
+
+
+def store_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = RentalTables(spark, root)
+    return revenue.store_monthly_revenue(t.payment, _current(t), t.inventory)

@@ -174,3 +174,39 @@ def renter_activity_union(current: DataFrame, payments: DataFrame) -> DataFrame:
 RENTER_ACTIVITY_UNION_SQL = _CUR + """SELECT customer_id, rental_date AS event_time, 'rental' AS kind, rental_id AS ref_id FROM cur
 UNION ALL
 SELECT customer_id, payment_date, 'payment', payment_id FROM (SELECT DISTINCT * FROM payment)"""
+
+
+MICROS_PER_DAY = 86_400 * 1_000_000
+
+
+def overdue_rentals(current: DataFrame, inventory: DataFrame, film: DataFrame, as_of) -> DataFrame:
+    """Rentals kept longer than their film's rental duration (in days).
+
+    A returned rental is overdue when it came back after its due time; an
+    open rental when the due time lies before ``as_of`` (a timestamp column or
+    literal, e.g. the latest ``last_update`` of the extract).  overdue_hours
+    are whole hours past due, rounded down.  Rentals of unknown copies or
+    films drop.
+    """
+    films = film.select("film_id", "rental_duration")
+    joined = current.join(inventory.select("inventory_id", "film_id"), "inventory_id").join(films, "film_id")
+    due = F.unix_micros("rental_date") + F.col("rental_duration").cast("bigint") * F.lit(MICROS_PER_DAY)
+    ended = F.unix_micros(F.coalesce(F.col("return_date"), as_of))
+    late = ended - due
+    per_hour = F.lit(3_600_000_000)
+    return (joined.filter(late > 0)
+                  .select("rental_id", "customer_id", "film_id",
+                          F.timestamp_micros(due).alias("due_date"), "return_date",
+                          ((late - F.pmod(late, per_hour)) / per_hour).cast("bigint").alias("overdue_hours"),
+                          F.col("return_date").isNull().alias("still_open")))
+
+
+OVERDUE_RENTALS_SQL = _CUR + """, as_of AS (SELECT max(last_update) AS t FROM rental),
+j AS (
+  SELECT r.rental_id, r.customer_id, i.film_id, r.return_date,
+    epoch_us(r.rental_date) + CAST(f.rental_duration AS BIGINT) * 86400000000 AS due_us,
+    epoch_us(coalesce(r.return_date, (SELECT t FROM as_of))) AS end_us
+  FROM cur r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id)
+SELECT rental_id, customer_id, film_id, make_timestamp(due_us) AS due_date, return_date,
+  CAST(floor((end_us - due_us) / 3600000000.0) AS BIGINT) AS overdue_hours, return_date IS NULL AS still_open
+FROM j WHERE end_us > due_us"""

@@ -149,3 +149,31 @@ SELECT r.customer_id, c.city, CAST(coalesce(t.total, 0) AS DECIMAL(22,2)) AS tot
 FROM renter r JOIN address a USING (address_id) JOIN city c ON c.city_id = a.city_id
 LEFT JOIN totals t ON t.customer_id = r.customer_id
 ORDER BY c.city, total DESC, r.customer_id"""
+
+
+def utc_month(ts: str) -> "F.Column":
+    """First day of the UTC calendar month of a timestamp (independent of the session zone)."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86_400)).cast("int"))
+    return F.trunc(day, "month")
+
+
+def store_monthly_revenue(payment: DataFrame, current: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Revenue and number of payments per store and UTC month.
+
+    A payment belongs to the store holding the copy of its rental; payments
+    without a rental or with an unknown rental or copy drop.  ``payment`` is
+    the raw extract; it is partitioned once by rental_id for the repeat removal
+    and the join with the current rentals.
+    """
+    paid = (rental_payments(payment).select("rental_id", "amount", utc_month("payment_date").alias("month"))
+            .join(current.select("rental_id", "inventory_id"), "rental_id")
+            .join(inventory.select("inventory_id", "store_id"), "inventory_id"))
+    return paid.groupBy("store_id", "month").agg(F.sum("amount").cast(MONEY_SUM).alias("revenue"),
+                                                 F.count(F.lit(1)).alias("payment_count"))
+
+
+STORE_MONTHLY_REVENUE_SQL = _CUR + """SELECT i.store_id,
+  CAST(date_trunc('month', CAST(p.payment_date AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+  CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue, count(*) AS payment_count
+FROM pay p JOIN cur r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2"""
