@@ -35,65 +35,79 @@ def _payments(t: RentalTables) -> DataFrame:
 # Catalog -------------------------------------------------------------------
 
 def film_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Film columns selected, renamed and reordered, with a constant catalog column."""
     return catalog.film_projection(RentalTables(spark, root).film)
 
 
 def films_title_prefix_case_sensitive(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose title starts with capital 'A' (pushed into the scan)."""
     return catalog.films_title_prefix_case_sensitive(RentalTables(spark, root).film)
 
 
 def films_title_prefix_any_case(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose title starts with 'a' or 'A'."""
     return catalog.films_title_prefix_any_case(RentalTables(spark, root).film)
 
 
 def film_category_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """The film-category bridge without exact repeats."""
     return clean.film_category_distinct(RentalTables(spark, root).film_category)
 
 
 def film_category_names(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct film-category pairs with the category name."""
     t = RentalTables(spark, root)
     return catalog.film_category_names(t.film_category, t.fixed("category"))
 
 
 def film_copies_left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every film with each of its copies; films without copies keep one row."""
     t = RentalTables(spark, root)
     return catalog.film_copies_left_join(t.film, t.inventory)
 
 
 def films_without_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Films with no copy in inventory."""
     t = RentalTables(spark, root)
     return catalog.films_without_copies(t.film, t.inventory)
 
 
 def films_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Categorised films without a copy, once per category."""
     t = RentalTables(spark, root)
     return catalog.films_not_in_inventory(t.film_category, t.film, t.inventory)
 
 
 def films_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct films per category, most first."""
     t = RentalTables(spark, root)
     return catalog.films_per_category(t.film_category, t.fixed("category"))
 
 
 def categories_with_most_films(spark: SparkSession, root: str) -> DataFrame:
+    """Categories tied for the largest film count."""
     t = RentalTables(spark, root)
     return catalog.categories_with_most_films(t.film_category, t.fixed("category"))
 
 
 def films_with_top_copy_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose copy count ranks in the top three, ties kept."""
     return catalog.films_with_top_copy_counts(RentalTables(spark, root).inventory)
 
 
 def actor_full_names(spark: SparkSession, root: str) -> DataFrame:
+    """Display name of every actor."""
     return catalog.actor_full_names(RentalTables(spark, root).actor)
 
 
 def top_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """Actors with the most films in the Children category, ties kept."""
     t = RentalTables(spark, root)
     return catalog.top_actors_in_category(t.film_category, t.fixed("category"), t.film_actor, t.actor)
 
 
 def top_actors_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the actors with the most films in it, ties kept."""
     t = RentalTables(spark, root)
     return catalog.top_actors_per_category(t.film_category, t.fixed("category"), t.film_actor, t.actor)
 
@@ -108,42 +122,52 @@ def rental_current_versions(spark: SparkSession, root: str, out: str | None = No
 
 
 def rentals_by_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Current rentals handled by staff member 2."""
     return rentals.rentals_by_staff(_current(RentalTables(spark, root)))
 
 
 def open_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Current rentals not yet returned."""
     return rentals.open_rentals(_current(RentalTables(spark, root)))
 
 
 def rental_duration_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed seconds of every current rental."""
     return rentals.rental_duration_seconds(_current(RentalTables(spark, root)))
 
 
 def rental_whole_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed whole hours of every current rental, rounded down."""
     return rentals.rental_whole_hours(_current(RentalTables(spark, root)))
 
 
 def rental_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Whole epoch seconds of every current rental's start and return."""
     return rentals.rental_epoch_seconds(_current(RentalTables(spark, root)))
 
 
 def rental_fractional_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of every current rental from whole-second timestamps."""
     return rentals.rental_fractional_hours(_current(RentalTables(spark, root)))
 
 
 def rental_hour_of_day_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Clock hour of return minus clock hour of rental."""
     return rentals.rental_hour_of_day_delta(_current(RentalTables(spark, root)))
 
 
 def rentals_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and returned rentals per customer."""
     return rentals.rentals_per_customer(_current(RentalTables(spark, root)))
 
 
 def customers_with_most_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Customers tied for the most rentals."""
     return rentals.customers_with_most_rentals(_current(RentalTables(spark, root)))
 
 
 def longest_rental_if_over(spark: SparkSession, root: str) -> DataFrame:
+    """The longest returned rental in hours, if over 4800 hours."""
     return rentals.longest_rental_if_over(_current(RentalTables(spark, root)))
 
 
@@ -155,42 +179,50 @@ def rental_orphan_copies(spark: SparkSession, root: str, out: str | None = None)
 
 
 def renter_activity_union(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and payments of every customer on one timeline."""
     t = RentalTables(spark, root)
     return rentals.renter_activity_union(_current(t), _payments(t))
 
 
 def payment_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The payment extract without exact repeats."""
     return clean.payment_distinct_rows(RentalTables(spark, root).payment)
 
 
 # Popularity ----------------------------------------------------------------
 
 def film_rental_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per film with its title."""
     t = RentalTables(spark, root)
     return popularity.film_rental_counts(_current(t), t.inventory, t.film)
 
 
 def top_films_by_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most rented films."""
     t = RentalTables(spark, root)
     return popularity.top_films_by_rentals(_current(t), t.inventory)
 
 
 def category_rental_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per category from per-film counts."""
     t = RentalTables(spark, root)
     return popularity.category_rental_counts(_current(t), t.inventory, t.film_category, t.fixed("category"))
 
 
 def distinct_films_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Different films each customer rented."""
     t = RentalTables(spark, root)
     return popularity.distinct_films_per_customer(_current(t), t.inventory)
 
 
 def actors_by_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Actors ranked by rentals of their films."""
     t = RentalTables(spark, root)
     return popularity.actors_by_rentals(_current(t), t.inventory, t.film_actor, t.actor)
 
 
 def actors_by_rentals_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten actors whose films were rented most."""
     t = RentalTables(spark, root)
     return popularity.actors_by_rentals(_current(t), t.inventory, t.film_actor, t.actor, limit=10)
 
@@ -198,35 +230,42 @@ def actors_by_rentals_top10(spark: SparkSession, root: str) -> DataFrame:
 # Revenue -------------------------------------------------------------------
 
 def payment_category_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment traced to every category it credits."""
     t = RentalTables(spark, root)
     return revenue.payment_category_lines(t.payment, _current(t), t.inventory, t.film_category)
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue credited to every category, highest first."""
     t = RentalTables(spark, root)
     return revenue.category_revenue(t.payment, _current(t), t.inventory, t.film_category, t.fixed("category"))
 
 
 def top_revenue_category(spark: SparkSession, root: str) -> DataFrame:
+    """The category earning the most."""
     t = RentalTables(spark, root)
     return revenue.top_revenue_category(t.payment, _current(t), t.inventory, t.film_category,
                                         t.fixed("category"))
 
 
 def top_films_by_revenue_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Films in the top three revenue ranks, ties kept."""
     t = RentalTables(spark, root)
     return revenue.top_films_by_revenue_with_ties(t.payment, _current(t), t.inventory)
 
 
 def payment_totals_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Total and number of payments per customer."""
     return revenue.payment_totals_per_customer(_payments(RentalTables(spark, root)))
 
 
 def staff_payment_split(spark: SparkSession, root: str) -> DataFrame:
+    """Charges and refunds per staff member in one pass."""
     return revenue.staff_payment_split(_payments(RentalTables(spark, root)))
 
 
 def renters_sorted_by_city_and_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Renters ordered by city, then amount paid."""
     t = RentalTables(spark, root)
     return revenue.renters_sorted_by_city_and_spend(t.renter, t.address, t.fixed("city"), _payments(t))
 
@@ -234,34 +273,41 @@ def renters_sorted_by_city_and_spend(spark: SparkSession, root: str) -> DataFram
 # Customers -----------------------------------------------------------------
 
 def renter_activity_label(spark: SparkSession, root: str) -> DataFrame:
+    """Each renter's raw activity flag and label."""
     return customers.renter_activity_label(RentalTables(spark, root).renter)
 
 
 def renter_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each renter as a JSON record with nulls kept."""
     return customers.renter_json_records(RentalTables(spark, root).renter)
 
 
 def city_customers_by_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per city and raw activity flag."""
     t = RentalTables(spark, root)
     return customers.city_customers_by_flag(t.renter, t.address, t.fixed("city"))
 
 
 def city_customers_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per city and activity label."""
     t = RentalTables(spark, root)
     return customers.city_customers_by_label(t.renter, t.address, t.fixed("city"))
 
 
 def city_active_inactive_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Active and inactive customers per city, most inactive first."""
     t = RentalTables(spark, root)
     return customers.city_active_inactive_counts(t.renter, t.address, t.fixed("city"))
 
 
 def customers_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct renting customers per city."""
     t = RentalTables(spark, root)
     return customers.customers_per_city(_current(t), t.renter, t.address, t.fixed("city"))
 
 
 def approx_customers_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct renting customers per city (HyperLogLog++)."""
     t = RentalTables(spark, root)
     return customers.approx_customers_per_city(_current(t), t.renter, t.address, t.fixed("city"))
 
@@ -274,28 +320,34 @@ def _segment_inputs(t: RentalTables) -> tuple:
 
 
 def category_segment_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Whole rental hours per category for both segments side by side."""
     return segments.category_segment_hours(*_segment_inputs(RentalTables(spark, root)))
 
 
 def top_category_whole_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment, the categories with the most whole rental hours, ties kept."""
     return segments.top_category_whole_hours(*_segment_inputs(RentalTables(spark, root)))
 
 
 def top_category_fractional_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment, the category with the most fractional rental hours."""
     return segments.top_category_fractional_hours(*_segment_inputs(RentalTables(spark, root)))
 
 
 # Feed ----------------------------------------------------------------------
 
 def feed_records_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Typed records of every usable feed fetch."""
     return feed.feed_records_decode(RentalTables(spark, root).stock_feed)
 
 
 def feed_ingest_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Feed fetches that cannot be landed, with the reason."""
     return feed.feed_ingest_failures(RentalTables(spark, root).stock_feed)
 
 
 def feed_request_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON request body for every store and date to fetch."""
     return feed.feed_request_bodies(RentalTables(spark, root).stock_feed)
 
 
@@ -361,5 +413,6 @@ def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and payment count per store and UTC month."""
     t = RentalTables(spark, root)
     return revenue.store_monthly_revenue(t.payment, _current(t), t.inventory)
