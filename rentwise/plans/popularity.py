@@ -16,9 +16,15 @@ _FILM_COUNTS = _CUR + """, film_counts AS (
 
 
 def rentals_per_film(current: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Current rentals per film_id through inventory (film ids need not exist in film)."""
-    return (rentals_with_film(current, inventory)
-            .groupBy("film_id").agg(F.count(F.lit(1)).alias("rental_count")))
+    """Current rentals per film_id through inventory (film ids need not exist in film).
+
+    Rentals are counted per copy before the copy lookup, so the join sees one
+    row per rented copy, and a copy with a very large share of rentals is
+    collapsed by the map-side partial count.
+    """
+    per_copy = current.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rental_count"))
+    return (per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                    .groupBy("film_id").agg(F.sum("rental_count").alias("rental_count")))
 
 
 def film_rental_counts(current: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:

@@ -33,11 +33,12 @@ def revenue_per_film(payment: DataFrame, current: DataFrame, inventory: DataFram
 
     ``payment`` is the raw extract.  Distinct payments are summed per rental
     and joined to the current rentals in the partitioning by rental_id they
-    share, so only one row per paid rental moves on to the copy lookup.
+    share, then summed per copy, so the copy lookup sees one row per paid copy.
     """
     per_rental = rental_payments(payment).groupBy("rental_id").agg(F.sum("amount").alias("revenue"))
-    paid = per_rental.join(current.select("rental_id", "inventory_id"), "rental_id")
-    return (rentals_with_film(paid, inventory)
+    per_copy = (per_rental.join(current.select("rental_id", "inventory_id"), "rental_id")
+                          .groupBy("inventory_id").agg(F.sum("revenue").alias("revenue")))
+    return (rentals_with_film(per_copy, inventory)
             .groupBy("film_id").agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
 
 
