@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON objects may repeat a key (valid JSON); the last value wins instead
+    # of the whole document being rejected by the VARIANT parser.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -75,6 +75,12 @@ def test_decode_elements(spark):
     assert reasons == {2: "bad_body", 3: "bad_body", 4: "http_status", 5: "bad_body"}
 
 
+def test_repeated_keys_take_the_last_value(spark):
+    # A made-up body whose object repeats a key.
+    feed = spark.createDataFrame([(1, 1, D1, at(1), 200, '[{"product_id": 1, "product_id": 2}]')], FEED)
+    assert [r.product_id for r in feed_records_decode(feed).collect()] == [2]
+
+
 def test_landing_replaces_only_refetched_pairs(spark, scratch):
     first = spark.createDataFrame([(1, 1, D1, at(1), 200, body(10, 11)), (2, 2, D1, at(1), 200, body(20)),
                                    (3, 1, D2, at(1), 200, body(30))], FEED)
