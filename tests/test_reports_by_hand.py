@@ -135,3 +135,20 @@ def test_category_rental_counts(t, current):
     got = bag([tuple(r) for r in popularity.category_rental_counts(current, t["inventory"], t["film_category"],
                                                                    t["category"]).collect()])
     assert got == [(1, "Children", 4), (2, "Drama", 1)]
+
+
+def test_category_with_only_open_rentals_in_segment_is_null_and_never_wins(spark, t):
+    from tests.tiny_tables import LOADED, ts
+    # Made-up extra rows: film 6 'alpaca' in its own category, rented once and never returned.
+    category = t["category"].union(spark.createDataFrame([(4, "Open", LOADED)], t["category"].schema))
+    film = t["film"].union(spark.createDataFrame([(6, "alpaca")], t["film"].schema))
+    film_category = t["film_category"].union(spark.createDataFrame([(6, 4, LOADED)], t["film_category"].schema))
+    inventory = t["inventory"].union(spark.createDataFrame([(5, 6, 1)], t["inventory"].schema))
+    rental = t["rental"].union(spark.createDataFrame(
+        [(6, ts("2024-01-05 09:00"), 5, 1, None, 1, ts("2024-01-06 00:00"))], t["rental"].schema))
+    args = (clean.current_rentals(rental), t["renter"], t["address"], t["city"], inventory, film_category, film,
+            category)
+    wide = {r.category_id: (r.title_hours, r.city_hours) for r in segments.category_segment_hours(*args).collect()}
+    assert wide[4] == (None, 0)
+    winners = bag([(r.category_id, r.segment) for r in segments.top_category_whole_hours(*args).collect()])
+    assert winners == bag([(1, "title_prefix"), (2, "title_prefix"), (1, "city_contains")])
