@@ -82,6 +82,10 @@ def run_rental_reports(spark: SparkSession, root: str, out: str, parallel: int =
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         done = list(pool.map(write, list(reports)))
+    # The bucketed inputs are external tables: dropping them removes only
+    # their catalog entries; the files stay under ``out/_inputs``.
+    for name in (f"rentwise_current_rentals_{run}", f"rentwise_inventory_{run}"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType()),
                            T.StructField("path", T.StringType())])
     return spark.createDataFrame(done, schema)
