@@ -152,3 +152,34 @@ def test_upsert_is_idempotent_and_never_goes_back(spark, scratch):
     files = sorted(str(p) for p in Path(scratch).rglob("*.parquet"))
     upsert_latest(v2, scratch, "rental_id", "last_update").collect()
     assert sorted(str(p) for p in Path(scratch).rglob("*.parquet")) == files
+
+
+class ScriptedFeed(MadeUpFeed):
+    """Made-up feed whose failing date can be chosen per run."""
+
+    def __init__(self, failing_day):
+        super().__init__()
+        self.failing_day = failing_day
+
+    def get_json(self, url, payload, headers, timeout):
+        if payload["date"] == self.failing_day:
+            return 500, '{"error": "status 500"}'
+        store = url.split("/stores/")[1].split("/")[0]
+        return 200, json.dumps([{"date": payload["date"], "product_id": int(store) * 100 + 1}])
+
+
+def test_fetch_stage_land_keeps_earlier_data_on_failure(spark, scratch):
+    from rentwise.sources.feed_fetch import stage_responses
+    requests = spark.createDataFrame([(1, D1), (1, D2), (2, D1)], "store_id bigint, request_date date")
+    url = "https://feed.invalid/stores/{store_id}/data"
+    for run, failing in enumerate(["2026-01-02", "2026-01-01"]):
+        transport = ScriptedFeed(failing)
+        token = get_token(transport, "https://feed.invalid/auth", "user", "secret")
+        staged = stage_responses(fetch_by_date(requests, transport, url, token, 2), f"{scratch}/staged{run}")
+        failed = sorted((r.store_id, str(r.request_date), r.reason) for r in feed_ingest_failures(staged).collect())
+        assert failed == ([(1, "2026-01-02", "http_status")] if run == 0
+                          else [(1, "2026-01-01", "http_status"), (2, "2026-01-01", "http_status")])
+        land_feed(staged, f"{scratch}/landed")
+    landed = sorted((r.store_id, str(r.request_date), r.product_id)
+                    for r in read_landed(spark, f"{scratch}/landed").collect())
+    assert landed == [(1, "2026-01-01", 101), (1, "2026-01-02", 101), (2, "2026-01-01", 201)]
