@@ -55,6 +55,17 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str) -> Data
     return read_latest(spark, path, key, version).select(*updates.columns)
 
 
+def write_generation(rows: DataFrame, path: str, generation: int) -> None:
+    """Write ``rows`` as generation ``generation`` of the table, replacing that generation only.
+
+    Writing the same generation again (a replayed micro-batch) replaces it
+    with the same rows, so a replay never adds copies.
+    """
+    (rows.withColumn(GENERATION, F.lit(generation).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(GENERATION).parquet(path))
+
+
 def compact(spark: SparkSession, path: str, key: str, version: str, out: str) -> DataFrame:
     """Write the current rows of the table at ``path`` as one generation at ``out``."""
     current = read_latest(spark, path, key, version)

@@ -1,11 +1,15 @@
 """Keep the current-rental table up to date from the change extract as a stream.
 
-Every micro-batch is upserted by rental_id with :func:`upsert_latest`: only
-rows newer than the table's version of their rental are appended, so a
-replayed batch (after a failure between the write and the checkpoint commit)
-appends nothing, and a late older version never replaces a newer one.  The
-streaming checkpoint records which source files were consumed, so a restart
-resumes where the last run stopped.
+The newest version of every rental is kept by a streaming aggregation
+(``max_by`` per rental_id) in Spark's state store, so each micro-batch costs
+work in proportion to the batch, not to the table.  In update mode a batch
+emits the current row of every rental it touched; those rows are written as
+one generation of the table, named by the batch id.  A late older version
+leaves its rental's aggregate unchanged, so the same current row is written
+again and nothing goes back.  The checkpoint holds the consumed files and
+the state; a replayed batch rewrites its own generation with the same rows,
+so a restart neither loses nor doubles an update.  For large state use the
+RocksDB state store provider (see ``rentwise.session``).
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
-from rentwise.sources.upsert import read_latest, upsert_latest
+from rentwise.operators.versions import latest_versions
+from rentwise.sources.upsert import read_latest, write_generation
 
 RENTAL_SCHEMA = T.StructType([
     T.StructField("rental_id", T.LongType()),
@@ -37,11 +42,14 @@ def rental_changes(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 def maintain_current_rentals(changes: DataFrame, table_path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Start the stream that upserts ``changes`` into the table at ``table_path``."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, table_path, "rental_id", "last_update")
+    """Start the stream that keeps the latest version of every rental at ``table_path``."""
+    latest = latest_versions(changes, "rental_id", "last_update")
 
-    writer = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_generation(batch, table_path, batch_id)
+
+    writer = (latest.writeStream.outputMode("update").foreachBatch(land)
+                    .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -51,7 +51,7 @@ def test_feed_stream_matches_batch_landing(spark, data_dir, scratch):
     move_parts(f"{scratch}/parts", f"{scratch}/source", files[:2])
     for rest in (files[2:], []):
         query = maintain_landed_feed(feed_fetches(spark, f"{scratch}/source", files_per_batch=1),
-                                     f"{scratch}/landed", f"{scratch}/index", f"{scratch}/checkpoint")
+                                     f"{scratch}/landed", f"{scratch}/checkpoint")
         query.awaitTermination()
         move_parts(f"{scratch}/parts", f"{scratch}/source", rest)
     land_feed(feed, f"{scratch}/batch")
