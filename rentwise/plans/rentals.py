@@ -153,7 +153,9 @@ def validate_rentals(current: DataFrame, inventory: DataFrame, out_path: str) ->
                       .withColumn("check", F.when(F.col("_known"), F.lit("valid"))
                                             .otherwise(F.lit("quarantined")))
                       .select(*current.columns, "check"))
-    checked.write.mode("overwrite").partitionBy("check").parquet(out_path)
+    # The whole output is replaced, even in sessions defaulting to dynamic overwrite.
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("check").parquet(out_path))
     landed = current.sparkSession.read.schema(checked.schema).parquet(out_path)
     return (landed.filter(F.col("check") == "quarantined")
                   .select("rental_id", "inventory_id", "customer_id", "rental_date"))

@@ -69,6 +69,6 @@ def write_generation(rows: DataFrame, path: str, generation: int) -> None:
 def compact(spark: SparkSession, path: str, key: str, version: str, out: str) -> DataFrame:
     """Write the current rows of the table at ``path`` as one generation at ``out``."""
     current = read_latest(spark, path, key, version)
-    current.withColumn(GENERATION, F.lit(0).cast("bigint")).write.mode("overwrite") \
-        .partitionBy(GENERATION).parquet(out)
+    (current.withColumn(GENERATION, F.lit(0).cast("bigint")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static").partitionBy(GENERATION).parquet(out))
     return read_latest(spark, out, key, version)
