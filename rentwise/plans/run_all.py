@@ -16,6 +16,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentwise.plans import catalog, clean, customers, popularity, rentals, revenue, segments
@@ -25,6 +26,7 @@ from rentwise.sources.tables import RentalTables
 def report_set(t: RentalTables, current: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
     """The reports, keyed by the folder each is written to."""
     category, city = t.fixed("category"), t.fixed("city")
+    as_of = t.rental.agg(F.max("last_update")).scalar()
     seg = (current, t.renter, t.address, city, t.inventory, t.film_category, t.film, category)
     return {
         "films_per_category": catalog.films_per_category(t.film_category, category),
@@ -41,6 +43,12 @@ def report_set(t: RentalTables, current: DataFrame, payments: DataFrame) -> dict
         "top_category_whole_hours": segments.top_category_whole_hours(*seg),
         "top_category_fractional_hours": segments.top_category_fractional_hours(*seg),
         "rental_hour_of_day_delta": rentals.rental_hour_of_day_delta(current),
+        "top_actors_per_category": catalog.top_actors_per_category(t.film_category, category, t.film_actor,
+                                                                   t.actor),
+        "customers_per_city": customers.customers_per_city(current, t.renter, t.address, city),
+        "category_segment_hours": segments.category_segment_hours(*seg),
+        "store_monthly_revenue": revenue.store_monthly_revenue(payments, current, t.inventory),
+        "overdue_rentals": rentals.overdue_rentals(current, t.inventory, t.film, as_of),
     }
 
 
