@@ -1,15 +1,13 @@
 """Keep the current-rental table up to date from the change extract as a stream.
 
-The newest version of every rental is kept by a streaming aggregation
-(``max_by`` per rental_id) in Spark's state store, so each micro-batch costs
-work in proportion to the batch, not to the table.  In update mode a batch
-emits the current row of every rental it touched; those rows are written as
-one generation of the table, named by the batch id.  A late older version
-leaves its rental's aggregate unchanged, so the same current row is written
-again and nothing goes back.  The checkpoint holds the consumed files and
-the state; a replayed batch rewrites its own generation with the same rows,
-so a restart neither loses nor doubles an update.  For large state use the
-RocksDB state store provider (see ``rentwise.session``).
+Each micro-batch is reduced to the newest version of every rental it holds
+(``max_by`` per rental_id) and written as one generation of the table, named
+by the batch id.  Readers take the newest version per rental across all
+generations, so a late older version, written in a later batch, never wins,
+and no streaming state is needed: a batch costs work in proportion to its
+size, whatever the size of the table.  The checkpoint records the consumed
+files; a replayed batch rewrites its own generation with the same rows, so a
+restart neither loses nor doubles an update.
 """
 
 from __future__ import annotations
@@ -43,13 +41,10 @@ def rental_changes(spark: SparkSession, source_dir: str, files_per_batch: int |
 def maintain_current_rentals(changes: DataFrame, table_path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the latest version of every rental at ``table_path``."""
-    latest = latest_versions(changes, "rental_id", "last_update")
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_generation(batch, table_path, batch_id)
+        write_generation(latest_versions(batch, "rental_id", "last_update"), table_path, batch_id)
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(land)
-                    .option("checkpointLocation", checkpoint))
+    writer = changes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
