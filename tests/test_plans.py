@@ -41,3 +41,30 @@ def test_rental_merge_reads_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.rental_duration_seconds(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<rental_id:bigint,rental_date:timestamp,return_date:timestamp,last_update:timestamp>" in text
     assert "partial_max_by" in text
+
+
+def test_customer_counts_are_partial_before_the_shuffle(spark, data_dir):
+    text = plan_text(jobs.rentals_per_customer(spark, str(data_dir / "sf0.001")))
+    assert "partial_count" in text
+    text = plan_text(jobs.customers_per_city(spark, str(data_dir / "sf0.001")))
+    assert "Exchange hashpartitioning(customer_id" in text
+
+
+@pytest.mark.parametrize("job", [jobs.top_actors_per_category, jobs.feed_ingest_failures])
+def test_group_limits_run_before_the_shuffle(spark, data_dir, job):
+    from rentwise.plans.feed import winning_fetches
+    from rentwise.sources.tables import RentalTables
+    root = str(data_dir / "sf0.001")
+    df = job(spark, root) if job is jobs.top_actors_per_category else winning_fetches(
+        RentalTables(spark, root).stock_feed)
+    assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_payments_are_shuffled_once_for_revenue(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.top_revenue_category(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("REPARTITION_BY_COL") == 1
+    assert "hashpartitioning(payment_id" not in text
