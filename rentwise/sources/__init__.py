@@ -1,5 +1,5 @@
 """Reading tables and writing exports."""
 
-from rentwise.sources.tables import RentalTables
+from rentwise.sources.tables import RentalTables, register_views
 
-__all__ = ["RentalTables"]
+__all__ = ["RentalTables", "register_views"]

@@ -49,3 +49,25 @@ class RentalTables:
         if name not in self._fixed:
             self._fixed[name] = bounded_broadcast(self.table(name), FIXED_TABLE_BOUNDS[name])
         return self._fixed[name]
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register the tables and their cleaned forms as temporary views for ``spark.sql``.
+
+    Besides one view per table, ``current_rental`` (the newest version of
+    every rental), ``payment_distinct`` (payments without repeats),
+    ``film_category_pair`` and ``film_actor_pair`` (distinct bridge pairs) are
+    registered.  Views are lazy: nothing is read until a query runs.
+    Returns the view names.
+    """
+    from rentwise.plans.clean import current_rentals, distinct_payments, film_actor_pairs, film_category_pairs
+
+    tables = RentalTables(spark, root)
+    views = {name: tables.table(name) for name in RENTAL_TABLES}
+    views["current_rental"] = current_rentals(tables.rental)
+    views["payment_distinct"] = distinct_payments(tables.payment)
+    views["film_category_pair"] = film_category_pairs(tables.film_category)
+    views["film_actor_pair"] = film_actor_pairs(tables.film_actor)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
