@@ -31,7 +31,10 @@ def renter_cities(renter: DataFrame, address: DataFrame, city: DataFrame) -> Dat
     """Renters with their city: (customer_id, active, city_id, city).
 
     Renters without a known address or city drop.  ``city`` is the small
-    fixed table and may arrive marked for broadcast.
+    fixed table and may arrive marked for broadcast.  The renter table holds
+    each customer_id once and address and city are keyed by their ids, so the
+    result has one row per customer: counting its rows counts distinct
+    customers, with no extra distinct-aggregation shuffle.
     """
     return (renter.select("customer_id", "address_id", "active")
                   .join(address.select("address_id", "city_id"), "address_id")
@@ -49,7 +52,7 @@ def city_customers_by_flag(renter: DataFrame, address: DataFrame, city: DataFram
     """Customers per city and raw flag, labelled; flags 0, 2 and NULL stay apart."""
     return (renter_cities(renter, address, city)
             .groupBy("city_id", "city", "active")
-            .agg(F.count_distinct("customer_id").alias("customer_count"))
+            .agg(F.count(F.lit(1)).alias("customer_count"))
             .select("city_id", "city", "active", activity_label("active").alias("status"), "customer_count")
             .orderBy(F.col("active").asc_nulls_last(), F.col("customer_count").desc()))
 
@@ -64,7 +67,7 @@ def city_customers_by_label(renter: DataFrame, address: DataFrame, city: DataFra
     return (renter_cities(renter, address, city)
             .withColumn("status", activity_status("active"))
             .groupBy("city_id", "status")
-            .agg(F.count_distinct("customer_id").alias("customer_count"))
+            .agg(F.count(F.lit(1)).alias("customer_count"))
             .orderBy(F.col("status").asc_nulls_first(), F.col("customer_count").desc()))
 
 
@@ -79,9 +82,8 @@ def city_active_inactive_counts(renter: DataFrame, address: DataFrame, city: Dat
     active = F.col("active") == 1
     return (renter_cities(renter, address, city)
             .groupBy("city_id", "city")
-            .agg(F.count_distinct(F.when(active, F.col("customer_id"))).alias("active_count"),
-                 F.count_distinct(F.when(~active | F.col("active").isNull(), F.col("customer_id")))
-                  .alias("inactive_count"))
+            .agg(F.count(F.when(active, F.lit(1))).alias("active_count"),
+                 F.count(F.when(~active | F.col("active").isNull(), F.lit(1))).alias("inactive_count"))
             .orderBy(F.col("inactive_count").desc(), F.col("city_id").asc()))
 
 
@@ -110,7 +112,7 @@ def customers_per_city(current: DataFrame, renter: DataFrame, address: DataFrame
     """Exact number of distinct renting customers per city."""
     return (renting_customers_by_city(current, renter, address, city)
             .groupBy("city_id", "city")
-            .agg(F.count_distinct("customer_id").alias("customer_count")))
+            .agg(F.count(F.lit(1)).alias("customer_count")))
 
 
 CUSTOMERS_PER_CITY_SQL = f"WITH cur AS ({CURRENT_RENTALS_SQL})" + """
