@@ -147,27 +147,29 @@ def actor_film_counts_in_categories(film_category: DataFrame, film_actor: DataFr
                                     categories: DataFrame) -> DataFrame:
     """Distinct films per (category, actor) for the given categories.
 
-    ``categories`` is the (small) set of category ids to count; the bridge is
-    reduced to distinct pairs before the joins, and the count per
-    (category, actor) is a partial aggregate.
+    ``categories`` is the set of category ids to count.  Both bridges are
+    reduced to distinct pairs before the join, so every (category, actor,
+    film) row is unique and a plain count -- a partial aggregate, with no
+    distinct-aggregation shuffle -- counts distinct films.
     """
     pairs = film_category_pairs(film_category).join(categories.select("category_id"), "category_id")
     return (pairs.join(film_actor_pairs(film_actor), "film_id")
                  .groupBy("category_id", "actor_id")
-                 .agg(F.count_distinct("film_id").alias("film_count")))
+                 .agg(F.count(F.lit(1)).alias("film_count")))
 
 
 def top_actors_in_category(film_category: DataFrame, category: DataFrame, film_actor: DataFrame,
                            actor: DataFrame, name: str = "Children", k: int = 3) -> DataFrame:
     """Actors with the most films in the category named exactly ``name``, ties kept.
 
-    Several categories may carry the name; their films are pooled, and an
-    actor's count is the number of distinct films among them.
+    Several categories may carry the name; their films are pooled (distinct
+    film ids), and an actor's count is the number of distinct films among
+    them -- a plain count, since both sides of the join are distinct.
     """
     chosen = category.filter(F.col("name") == F.lit(name)).select("category_id")
     pairs = film_category_pairs(film_category).join(chosen, "category_id").select("film_id").distinct()
     counts = (pairs.join(film_actor_pairs(film_actor), "film_id")
-                   .groupBy("actor_id").agg(F.count_distinct("film_id").alias("film_count")))
+                   .groupBy("actor_id").agg(F.count(F.lit(1)).alias("film_count")))
     top = top_k_with_ties(counts, "film_count", k)
     return (top.join(actor.select("actor_id", full_name().alias("full_name")), "actor_id")
                .select("actor_id", "full_name", "film_count"))
