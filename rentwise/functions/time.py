@@ -15,7 +15,8 @@ SECONDS_PER_HOUR = 3600
 
 
 def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    """The column as an instant; a zone-less TIMESTAMP_NTZ is read in the session zone."""
+    return (F.col(c) if isinstance(c, str) else c).cast("timestamp")
 
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:

@@ -78,3 +78,10 @@ def test_title_prefix_is_ascii_only(spark):
                                  "film_id bigint, title string")
     assert sorted(r.film_id for r in films_title_prefix_any_case(film).collect()) == [1, 2]
     assert sorted(r.film_id for r in films_title_prefix_case_sensitive(film).collect()) == [1]
+
+
+def test_zone_less_timestamps_are_accepted(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2024-01-01 10:00:00' AS start, TIMESTAMP_NTZ'2024-01-01 11:30:00.5' AS finish")
+    row = df.select(whole_hours("start", "finish"), elapsed_seconds("start", "finish"),
+                    hour_delta("start", "finish")).first()
+    assert tuple(row) == (1, 5400.5, 1)
