@@ -52,15 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder would not be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception as err:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from err
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="rentwise-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
