@@ -54,11 +54,30 @@ FILM_CATEGORY_NAMES_SQL = """SELECT fc.film_id, fc.category_id, c.name
 FROM (SELECT DISTINCT film_id, category_id FROM film_category) fc JOIN category c USING (category_id)"""
 
 
+def stocked_film_ids(inventory: DataFrame) -> DataFrame:
+    """Distinct film ids with at least one copy.
+
+    The distinct is a partial aggregate, so a film holding a large share of
+    all copies is collapsed map-side before any anti-join shuffles on it.
+    """
+    return inventory.select("film_id").distinct()
+
+
 def film_copies_left_join(film: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Every film with each of its copies; a film without copies gets NULLs."""
-    return (film.select("film_id", "title")
-                .join(inventory.select("film_id", "inventory_id", "store_id"), "film_id", "left")
-                .select("film_id", "title", "inventory_id", "store_id"))
+    """Every film with each of its copies; a film without copies gets NULLs.
+
+    Written as the inner join of films and copies plus the films without
+    copies (the result of a left outer join).  A film with a very large share
+    of copies would sit on the non-preserved side of a left outer join, where
+    adaptive execution cannot split it; an inner join can be split on either
+    side, and the anti-join sees the copies already reduced to distinct ids.
+    """
+    films = film.select("film_id", "title")
+    copies = films.join(inventory.select("film_id", "inventory_id", "store_id"), "film_id")
+    empty = (films.join(stocked_film_ids(inventory), "film_id", "left_anti")
+                  .select("film_id", "title", F.lit(None).cast("bigint").alias("inventory_id"),
+                          F.lit(None).cast("bigint").alias("store_id")))
+    return copies.select("film_id", "title", "inventory_id", "store_id").unionByName(empty)
 
 
 FILM_COPIES_LEFT_JOIN_SQL = """SELECT f.film_id, f.title, i.inventory_id, i.store_id
@@ -67,7 +86,7 @@ FROM film f LEFT JOIN inventory i ON i.film_id = f.film_id"""
 
 def films_without_copies(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """Films with no copy in inventory, categorised or not (an anti-join)."""
-    return film.select("film_id", "title").join(inventory.select("film_id"), "film_id", "left_anti")
+    return film.select("film_id", "title").join(stocked_film_ids(inventory), "film_id", "left_anti")
 
 
 FILMS_WITHOUT_COPIES_SQL = """SELECT film_id, title FROM film
@@ -82,7 +101,7 @@ def films_not_in_inventory(film_category: DataFrame, film: DataFrame, inventory:
     """
     return (film_category_pairs(film_category)
             .join(film.select("film_id", "title"), "film_id")
-            .join(inventory.select("film_id"), "film_id", "left_anti")
+            .join(stocked_film_ids(inventory), "film_id", "left_anti")
             .select("film_id", "title"))
 
 
