@@ -38,17 +38,17 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str) -> Data
     """Merge ``updates`` into the table at ``path``: per key the greatest ``version`` wins.
 
     Only (key, version) of the existing table is read to decide which incoming
-    rows are newer; the comparison is a join on the key.  Returns the table's
-    current rows after the merge.
+    rows are newer: one anti-join on the key drops every incoming row for
+    which the table already holds the same or a newer version.  Returns the
+    table's current rows after the merge.
     """
     spark = updates.sparkSession
     incoming = latest_versions(updates, key, version)
     existing = _read(spark, path)
     if existing is not None:
-        known = existing.groupBy(key).agg(F.max(version).alias("_known"))
-        incoming = (incoming.join(known, key, "left")
-                            .filter(F.col("_known").isNull() | (F.col(version) > F.col("_known")))
-                            .drop("_known"))
+        known = existing.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
+        stale = (incoming[key] == known["_key"]) & (known["_version"] >= incoming[version])
+        incoming = incoming.join(known, stale, "left_anti")
     generation = time.time_ns() // 1000
     (incoming.withColumn(GENERATION, F.lit(generation))
              .write.mode("append").partitionBy(GENERATION).parquet(path))
