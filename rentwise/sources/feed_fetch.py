@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -87,26 +88,39 @@ def get_token(transport: Transport, auth_url: str, username: str, password: str,
 
 
 def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, token: str,
-                  partitions: int = 8, timeout: float = 30.0) -> DataFrame:
+                  partitions: int = 8, timeout: float = 30.0, retries: int = 2,
+                  backoff: float = 1.0) -> DataFrame:
     """One staged response row per (store_id, request_date) row of ``requests``.
 
     ``data_url`` may contain ``{store_id}``, filled in per request, to address
-    each store's feed.  Connection errors and timeouts become rows with a NULL
+    each store's feed.  A server error (5xx) or a connection failure is retried
+    up to ``retries`` times, waiting ``backoff`` seconds and doubling; the last
+    answer is kept.  Connection errors and timeouts become rows with a NULL
     status and the error class, so every requested pair is accounted for.
     """
     headers = {"Authorization": f"JWT {token}"}
 
+    def one(url: str, day: dt.date) -> tuple[int | None, str | None, str | None]:
+        wait = backoff
+        retries_left = max(retries, 0)
+        for attempt in range(retries_left + 1):
+            try:
+                status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
+                answer = (status, body, None)
+            except Exception as err:  # network failures are reported as rows
+                status, answer = None, (None, None, type(err).__name__)
+            if attempt == retries_left or (status is not None and status < 500):
+                return answer
+            time.sleep(wait)
+            wait *= 2
+        return answer
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for store_id, day in zip(batch["store_id"], batch["request_date"]):
                 day = pd.Timestamp(day).date()
-                try:
-                    url = data_url.format(store_id=int(store_id))
-                    status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
-                    error = None
-                except Exception as err:  # network failures are reported as rows
-                    status, body, error = None, None, type(err).__name__
+                status, body, error = one(data_url.format(store_id=int(store_id)), day)
                 out.append((store_id, day, dt.datetime.now(dt.timezone.utc), status, body, error))
             yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 

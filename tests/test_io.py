@@ -132,6 +132,33 @@ def test_fetch_reports_failures_as_rows(spark):
     assert got == [(1, "2026-01-01", 200), (1, "2026-01-02", 404), (2, "2026-01-01", 200)]
 
 
+class FlakyFeed(MadeUpFeed):
+    """Made-up feed answering 503 to the first call for a date, then 200."""
+
+    def __init__(self, marker_dir):
+        super().__init__()
+        self.marker_dir = marker_dir
+
+    def get_json(self, url, payload, headers, timeout):
+        from pathlib import Path
+        marker = Path(self.marker_dir, payload["date"])
+        if not marker.exists():
+            marker.write_text("seen")
+            return 503, "{}"
+        return 200, "[]"
+
+
+def test_fetch_retries_server_errors(spark, scratch):
+    requests = spark.createDataFrame([(1, D1), (2, D2)], "store_id bigint, request_date date")
+    got = fetch_by_date(requests, FlakyFeed(scratch), "https://feed.invalid/stores/{store_id}/data", "tok",
+                        partitions=1, backoff=0.01).collect()
+    assert sorted(r.status for r in got) == [200, 200]
+    none = fetch_by_date(requests, FlakyFeed(f"{scratch}/x"), "https://feed.invalid/stores/{store_id}/data",
+                         "tok", partitions=1, retries=0)
+    Path(scratch, "x").mkdir()
+    assert sorted(r.status for r in none.collect()) == [503, 503]
+
+
 def test_auth_failure_raises_before_any_job():
     with pytest.raises(FeedAuthError):
         get_token(MadeUpFeed(auth_status=401), "https://feed.invalid/auth", "user", "secret")
