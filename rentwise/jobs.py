@@ -416,3 +416,10 @@ def store_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and payment count per store and UTC month."""
     t = RentalTables(spark, root)
     return revenue.store_monthly_revenue(t.payment, _current(t), t.inventory)
+
+
+def extract_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows affected by each known defect of the raw extracts, one row per check."""
+    from rentwise.plans.quality import extract_quality_checks as checks
+    t = RentalTables(spark, root)
+    return checks(t.rental, t.payment, t.inventory, t.film, t.film_category, t.film_actor)
