@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.plans import catalog, clean, customers, popularity, rentals, revenue, segments
+from rentwise.plans import catalog, clean, customers, popularity, quality, rentals, revenue, segments
 from rentwise.sources.tables import RentalTables
 
 
@@ -49,6 +49,8 @@ def report_set(t: RentalTables, current: DataFrame, payments: DataFrame) -> dict
         "category_segment_hours": segments.category_segment_hours(*seg),
         "store_monthly_revenue": revenue.store_monthly_revenue(payments, current, t.inventory),
         "overdue_rentals": rentals.overdue_rentals(current, t.inventory, t.film, as_of),
+        "extract_quality_checks": quality.extract_quality_checks(t.rental, t.payment, t.inventory, t.film,
+                                                                 t.film_category, t.film_actor),
     }
 
 
