@@ -152,3 +152,13 @@ def test_category_with_only_open_rentals_in_segment_is_null_and_never_wins(spark
     assert wide[4] == (None, 0)
     winners = bag([(r.category_id, r.segment) for r in segments.top_category_whole_hours(*args).collect()])
     assert winners == bag([(1, "title_prefix"), (2, "title_prefix"), (1, "city_contains")])
+
+
+def test_extract_quality_checks_count_the_planted_defects(t):
+    from rentwise.plans.quality import extract_quality_checks
+    got = {r.check: r.row_count for r in extract_quality_checks(
+        t["rental"], t["payment"], t["inventory"], t["film"], t["film_category"], t["film_actor"]).collect()}
+    assert got == {"rental_exact_repeats": 1, "rental_older_versions": 1, "rental_open": 1,
+                   "rental_negative_duration": 0, "rental_unknown_copy": 0, "payment_exact_repeats": 1,
+                   "payment_without_rental": 0, "copy_unknown_film": 0, "film_without_copy": 2,
+                   "film_category_repeats": 1, "film_actor_repeats": 1}
