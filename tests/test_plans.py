@@ -68,3 +68,16 @@ def test_payments_are_shuffled_once_for_revenue(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("REPARTITION_BY_COL") == 1
     assert "hashpartitioning(payment_id" not in text
+
+
+def test_reading_one_landed_date_prunes_partitions(spark, data_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rentwise.plans.feed import land_feed, read_landed
+    land_feed(spark.read.parquet(str(data_dir / "sf0.001" / "stock_feed.parquet")), scratch)
+    day = read_landed(spark, scratch).select("request_date").first()[0]
+    text = plan_text(read_landed(spark, scratch).filter(F.col("request_date") == F.lit(day)))
+    assert "PartitionFilters: [isnotnull(request_date" in text and str(day) in text
+    assert isinstance(day, dt.date)
