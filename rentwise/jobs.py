@@ -24,6 +24,10 @@ def default_out(spark: SparkSession, job: str, root: str) -> str:
     return f"{shared_dir(spark)}/rentwise/{job}/{tag}"
 
 
+# Width of the rental-id ranges the maintained current-rental table is partitioned by.
+RENTAL_ID_RANGE = 1_000_000
+
+
 def _current(t: RentalTables) -> DataFrame:
     return clean.current_rentals(t.rental)
 
@@ -115,10 +119,15 @@ def top_actors_per_category(spark: SparkSession, root: str) -> DataFrame:
 # Rentals -------------------------------------------------------------------
 
 def rental_current_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert the rental extract into the current-rental table and return it."""
+    """Upsert the rental extract into the current-rental table and return it.
+
+    The table is partitioned by ranges of a million rental ids, so an upsert
+    of recent rentals reads only the recent part of the table.
+    """
     from rentwise.sources.upsert import upsert_latest
-    path = out or default_out(spark, "rental_current_versions", root)
-    return upsert_latest(RentalTables(spark, root).rental, path, "rental_id", "last_update")
+    path = out or default_out(spark, "current_rentals", root)
+    return upsert_latest(RentalTables(spark, root).rental, path, "rental_id", "last_update",
+                         range_width=RENTAL_ID_RANGE)
 
 
 def rentals_by_staff(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Keyed upserts into a Parquet table without a table format.
 
-The table is a folder partitioned by ``generation``.  An upsert appends, as a
-new generation, only the incoming rows that are newer than the table's
-current version of their key; readers take the latest version per key over
-all generations.  Appending never rewrites existing files, so a failed upsert
-leaves the table as it was, and running the same upsert again appends
-nothing.  :func:`compact` folds all generations into one.
+The table is a folder partitioned by ``generation`` -- and, optionally,
+first by ``key_range`` (the key divided by a fixed width).  An upsert
+appends, as a new generation, only the incoming rows that are newer than the
+table's current version of their key; readers take the latest version per
+key over all generations.  Appending never rewrites existing files, so a
+failed upsert leaves the table as it was, and running the same upsert again
+appends nothing.  With key ranges, an upsert reads only the table's ranges
+between the smallest and largest range of its batch, so a batch of recent
+keys does not read the whole table.  :func:`compact` folds all generations
+into one.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from rentwise.operators.versions import latest_versions
 
 GENERATION = "generation"
+KEY_RANGE = "key_range"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,28 +35,41 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_latest(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
     """The table's current rows: the latest version of every key."""
-    table = spark.read.parquet(path).drop(GENERATION)
+    table = spark.read.parquet(path).drop(GENERATION, KEY_RANGE)
     return latest_versions(table, key, version)
 
 
-def upsert_latest(updates: DataFrame, path: str, key: str, version: str) -> DataFrame:
+def upsert_latest(updates: DataFrame, path: str, key: str, version: str,
+                  range_width: int | None = None) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: per key the greatest ``version`` wins.
 
     Only (key, version) of the existing table is read to decide which incoming
     rows are newer: one anti-join on the key drops every incoming row for
-    which the table already holds the same or a newer version.  Returns the
-    table's current rows after the merge.
+    which the table already holds the same or a newer version.  With a
+    numeric key and ``range_width`` the table is also partitioned by key range
+    and only the ranges the batch spans are read (two bounds, computed by one
+    small aggregate).  Use the same width for every upsert into one table.
+    Returns the table's current rows after the merge.
     """
     spark = updates.sparkSession
     incoming = latest_versions(updates, key, version)
+    partitions = [GENERATION]
+    if range_width:
+        incoming = incoming.withColumn(KEY_RANGE, F.floor(F.col(key) / F.lit(range_width)).cast("bigint"))
+        partitions = [KEY_RANGE, GENERATION]
     existing = _read(spark, path)
     if existing is not None:
+        if range_width and KEY_RANGE in existing.columns:
+            low, high = incoming.agg(F.min(KEY_RANGE), F.max(KEY_RANGE)).first()
+            if low is None:
+                return read_latest(spark, path, key, version).select(*updates.columns)
+            existing = existing.filter(F.col(KEY_RANGE).between(low, high))
         known = existing.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
         stale = (incoming[key] == known["_key"]) & (known["_version"] >= incoming[version])
         incoming = incoming.join(known, stale, "left_anti")
     generation = time.time_ns() // 1000
     (incoming.withColumn(GENERATION, F.lit(generation))
-             .write.mode("append").partitionBy(GENERATION).parquet(path))
+             .write.mode("append").partitionBy(*partitions).parquet(path))
     return read_latest(spark, path, key, version).select(*updates.columns)
 
 
@@ -67,8 +85,14 @@ def write_generation(rows: DataFrame, path: str, generation: int) -> None:
 
 
 def compact(spark: SparkSession, path: str, key: str, version: str, out: str) -> DataFrame:
-    """Write the current rows of the table at ``path`` as one generation at ``out``."""
-    current = read_latest(spark, path, key, version)
+    """Write the current rows of the table at ``path`` as one generation at ``out``.
+
+    A table partitioned by key range keeps its ranges, so later upserts with
+    the same width can continue on the compacted copy.
+    """
+    table = spark.read.parquet(path).drop(GENERATION)
+    partitions = [KEY_RANGE, GENERATION] if KEY_RANGE in table.columns else [GENERATION]
+    current = latest_versions(table, key, version)
     (current.withColumn(GENERATION, F.lit(0).cast("bigint")).write.mode("overwrite")
-            .option("partitionOverwriteMode", "static").partitionBy(GENERATION).parquet(out))
+            .option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(out))
     return read_latest(spark, out, key, version)
