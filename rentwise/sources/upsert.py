@@ -47,8 +47,8 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str,
     rows are newer: one anti-join on the key drops every incoming row for
     which the table already holds the same or a newer version.  With a
     numeric key and ``range_width`` the table is also partitioned by key range
-    and only the ranges the batch spans are read (two bounds, computed by one
-    small aggregate).  Use the same width for every upsert into one table.
+    and only the ranges the batch spans are read (two bounds, from a min/max
+    over the batch's key column).  Use the same width for every upsert into one table.
     Returns the table's current rows after the merge.
     """
     spark = updates.sparkSession
@@ -60,10 +60,10 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str,
     existing = _read(spark, path)
     if existing is not None:
         if range_width and KEY_RANGE in existing.columns:
-            low, high = incoming.agg(F.min(KEY_RANGE), F.max(KEY_RANGE)).first()
+            low, high = updates.agg(F.min(key), F.max(key)).first()
             if low is None:
                 return read_latest(spark, path, key, version).select(*updates.columns)
-            existing = existing.filter(F.col(KEY_RANGE).between(low, high))
+            existing = existing.filter(F.col(KEY_RANGE).between(low // range_width, high // range_width))
         known = existing.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
         stale = (incoming[key] == known["_key"]) & (known["_version"] >= incoming[version])
         incoming = incoming.join(known, stale, "left_anti")
