@@ -12,7 +12,6 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 UTC = dt.timezone.utc
 LOADED = dt.datetime(2024, 2, 1, tzinfo=UTC)
@@ -22,10 +21,6 @@ def ts(text: str | None) -> dt.datetime | None:
     return None if text is None else dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def _schema(spec: str) -> T.StructType:
-    return T._parse_datatype_string(spec)
-
-
 def tiny_tables(spark: SparkSession) -> dict:
     t = {}
     t["category"] = spark.createDataFrame(
