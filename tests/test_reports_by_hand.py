@@ -162,3 +162,21 @@ def test_extract_quality_checks_count_the_planted_defects(t):
                    "rental_negative_duration": 0, "rental_unknown_copy": 0, "payment_exact_repeats": 1,
                    "payment_without_rental": 0, "copy_unknown_film": 0, "film_without_copy": 2,
                    "film_category_repeats": 1, "film_actor_repeats": 1}
+
+
+def test_overdue_rentals_by_hand(spark):
+    from pyspark.sql import functions as F
+
+    from tests.tiny_tables import ts
+    # Made-up rows: one film rented for one day, three rentals of its only copy.
+    film = spark.createDataFrame([(1, 1)], "film_id bigint, rental_duration int")
+    inventory = spark.createDataFrame([(10, 1)], "inventory_id bigint, film_id bigint")
+    current = spark.createDataFrame(
+        [(1, 7, 10, ts("2024-01-01 10:00"), ts("2024-01-02 12:30")),
+         (2, 7, 10, ts("2024-01-01 10:00"), ts("2024-01-02 09:59")),
+         (3, 8, 10, ts("2024-01-01 10:00"), None)],
+        "rental_id bigint, customer_id bigint, inventory_id bigint, rental_date timestamp, return_date timestamp")
+    as_of = F.lit(ts("2024-01-05 10:00")).cast("timestamp")
+    got = {r.rental_id: (r.overdue_hours, r.still_open)
+           for r in rentals.overdue_rentals(current, inventory, film, as_of).collect()}
+    assert got == {1: (2, False), 3: (72, True)}
