@@ -180,3 +180,11 @@ def test_overdue_rentals_by_hand(spark):
     got = {r.rental_id: (r.overdue_hours, r.still_open)
            for r in rentals.overdue_rentals(current, inventory, film, as_of).collect()}
     assert got == {1: (2, False), 3: (72, True)}
+
+
+def test_store_monthly_revenue_by_hand(t, current):
+    import datetime as dt
+    got = {(r.store_id, r.month): (r.revenue, r.payment_count)
+           for r in revenue.store_monthly_revenue(t["payment"], current, t["inventory"]).collect()}
+    month = dt.date(2024, 2, 1)
+    assert got == {(1, month): (Decimal("8.98"), 3), (2, month): (Decimal("3.98"), 2)}
