@@ -18,7 +18,7 @@ SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.S
                        T.StructField("b", T.StringType())])
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(texts, texts), max_size=25))
 def test_round_trip_is_exact(spark, pairs):
     rows = [(i, a, b) for i, (a, b) in enumerate(pairs)]

@@ -17,7 +17,7 @@ def micros_to_ts(us: int) -> dt.datetime:
     return EPOCH + dt.timedelta(microseconds=us)
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(instants, st.integers(min_value=-10**12, max_value=10**12)), min_size=40, max_size=40))
 def test_durations_match_integer_arithmetic(spark, pairs):
     rows = [(i, micros_to_ts(a), micros_to_ts(a + d)) for i, (a, d) in enumerate(pairs)]
