@@ -3,7 +3,9 @@
     python -m rentwise JOB TABLE_FOLDER [--out FOLDER] [--format parquet|csv|json] [--show N]
     spark-submit --py-files rentwise.zip -m rentwise ...   (or a driver script calling main())
 
-Without ``--out`` the first rows are printed.  ``--list`` prints the job names.
+Without ``--out`` the first rows are printed.  Jobs that land data themselves
+(exports, upserts, the feed landing, the all-reports run) write under
+``--out`` and print what they return.  ``--list`` prints the job names.
 Under spark-submit the session takes its master and settings from the
 submission; otherwise a local session with the recommended settings is built.
 """
@@ -48,7 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    job = getattr(jobs, args.job)
+    if args.out and "out" in inspect.signature(job).parameters:
+        # Jobs that land data write their own output under --out; show what they return.
+        job(spark, args.root, out=args.out).show(args.show, truncate=False)
+        return 0
+    result = job(spark, args.root)
     if args.out and args.format == "csv":
         from rentwise.sources.csv_export import write_csv
         write_csv(result, args.out)
