@@ -55,8 +55,13 @@ def report_set(t: RentalTables, current: DataFrame, payments: DataFrame) -> dict
 
 
 def bucketed(df: DataFrame, name: str, path: str, column: str, buckets: int) -> DataFrame:
-    """Write ``df`` at ``path`` as a table bucketed and sorted by ``column``; return it."""
-    (df.write.mode("overwrite").bucketBy(buckets, column).sortBy(column)
+    """Write ``df`` at ``path`` as a table bucketed and sorted by ``column``; return it.
+
+    Repartitioning by the bucket column with the same count first puts each
+    bucket in one task, so the table has one file per bucket instead of one
+    per bucket and writing task.
+    """
+    (df.repartition(buckets, column).write.mode("overwrite").bucketBy(buckets, column).sortBy(column)
        .option("path", path).format("parquet").saveAsTable(name))
     return df.sparkSession.table(name)
 
