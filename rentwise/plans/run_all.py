@@ -13,6 +13,7 @@ Spark jobs submitted from a few driver threads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +24,38 @@ from rentwise.plans import catalog, clean, customers, popularity, quality, renta
 from rentwise.sources.tables import RentalTables
 
 
-def report_set(t: RentalTables, current: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
-    """The reports, keyed by the folder each is written to."""
+def report_set(t: RentalTables, current: DataFrame,
+               payments: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the reports, keyed by the folder each is written to.
+
+    Each report is built when its builder is called, so the planning of one
+    report overlaps the execution of others when they run from several threads.
+    """
     category, city = t.fixed("category"), t.fixed("city")
     as_of = t.rental.agg(F.max("last_update")).scalar()
     seg = (current, t.renter, t.address, city, t.inventory, t.film_category, t.film, category)
+    fc, fa = t.film_category, t.film_actor
     return {
-        "films_per_category": catalog.films_per_category(t.film_category, category),
-        "actors_by_rentals": popularity.actors_by_rentals(current, t.inventory, t.film_actor, t.actor),
-        "top_revenue_category": revenue.top_revenue_category(payments, current, t.inventory, t.film_category,
-                                                             category),
-        "category_revenue": revenue.category_revenue(payments, current, t.inventory, t.film_category, category),
-        "films_not_in_inventory": catalog.films_not_in_inventory(t.film_category, t.film, t.inventory),
-        "films_without_copies": catalog.films_without_copies(t.film, t.inventory),
-        "top_actors_in_category": catalog.top_actors_in_category(t.film_category, category, t.film_actor, t.actor),
-        "city_customers_by_flag": customers.city_customers_by_flag(t.renter, t.address, city),
-        "city_customers_by_label": customers.city_customers_by_label(t.renter, t.address, city),
-        "city_active_inactive_counts": customers.city_active_inactive_counts(t.renter, t.address, city),
-        "top_category_whole_hours": segments.top_category_whole_hours(*seg),
-        "top_category_fractional_hours": segments.top_category_fractional_hours(*seg),
-        "rental_hour_of_day_delta": rentals.rental_hour_of_day_delta(current),
-        "top_actors_per_category": catalog.top_actors_per_category(t.film_category, category, t.film_actor,
-                                                                   t.actor),
-        "customers_per_city": customers.customers_per_city(current, t.renter, t.address, city),
-        "category_segment_hours": segments.category_segment_hours(*seg),
-        "store_monthly_revenue": revenue.store_monthly_revenue(payments, current, t.inventory),
-        "overdue_rentals": rentals.overdue_rentals(current, t.inventory, t.film, as_of),
-        "extract_quality_checks": quality.extract_quality_checks(t.rental, t.payment, t.inventory, t.film,
-                                                                 t.film_category, t.film_actor),
+        "films_per_category": lambda: catalog.films_per_category(fc, category),
+        "actors_by_rentals": lambda: popularity.actors_by_rentals(current, t.inventory, fa, t.actor),
+        "top_revenue_category": lambda: revenue.top_revenue_category(payments, current, t.inventory, fc, category),
+        "category_revenue": lambda: revenue.category_revenue(payments, current, t.inventory, fc, category),
+        "films_not_in_inventory": lambda: catalog.films_not_in_inventory(fc, t.film, t.inventory),
+        "films_without_copies": lambda: catalog.films_without_copies(t.film, t.inventory),
+        "top_actors_in_category": lambda: catalog.top_actors_in_category(fc, category, fa, t.actor),
+        "city_customers_by_flag": lambda: customers.city_customers_by_flag(t.renter, t.address, city),
+        "city_customers_by_label": lambda: customers.city_customers_by_label(t.renter, t.address, city),
+        "city_active_inactive_counts": lambda: customers.city_active_inactive_counts(t.renter, t.address, city),
+        "top_category_whole_hours": lambda: segments.top_category_whole_hours(*seg),
+        "top_category_fractional_hours": lambda: segments.top_category_fractional_hours(*seg),
+        "rental_hour_of_day_delta": lambda: rentals.rental_hour_of_day_delta(current),
+        "top_actors_per_category": lambda: catalog.top_actors_per_category(fc, category, fa, t.actor),
+        "customers_per_city": lambda: customers.customers_per_city(current, t.renter, t.address, city),
+        "category_segment_hours": lambda: segments.category_segment_hours(*seg),
+        "store_monthly_revenue": lambda: revenue.store_monthly_revenue(payments, current, t.inventory),
+        "overdue_rentals": lambda: rentals.overdue_rentals(current, t.inventory, t.film, as_of),
+        "extract_quality_checks": lambda: quality.extract_quality_checks(t.rental, t.payment, t.inventory, t.film,
+                                                                         fc, fa),
     }
 
 
@@ -92,7 +97,7 @@ def run_rental_reports(spark: SparkSession, root: str, out: str, parallel: int =
 
     def write(name: str) -> tuple[str, int, str]:
         path = f"{out}/{name}"
-        reports[name].write.mode("overwrite").parquet(path)
+        reports[name]().write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
