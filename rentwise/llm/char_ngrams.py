@@ -1,0 +1,85 @@
+"""Character n-grams over a small shared alphabet: texts as code numbers, n-grams as single integers."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ORDER = 4
+ALPHABET = 48  # code 0 stands before a text, code 1 for all characters outside the alphabet
+CELLS = ALPHABET ** ORDER
+SLICE_CHARS = 1 << 22
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def alphabet_of(docs: DataFrame, text: Column | str) -> np.ndarray:
+    """Table from code point to code: the most frequent characters of all texts have their own, ties by code point."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0x110000, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                points = _code_points(value.as_py() or "")
+                if len(points):
+                    counts = np.bincount(points)
+                    total[:len(counts)] += counts
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"point": pa.array(seen.astype(np.int32)), "n": pa.array(total[seen])})
+
+    counted = docs.select(text).mapInArrow(count, "point int, n long").groupBy("point").agg(F.sum("n").alias("n"))
+    table = np.ones(0x110000, np.uint8)
+    for code, row in enumerate(counted.orderBy(F.desc("n"), "point").limit(ALPHABET - 2).collect()):
+        table[row.point] = code + 2
+    return table
+
+
+def ngrams(text: str | None, alphabet: np.ndarray) -> np.ndarray:
+    """One n-gram per character (it comes last), as a number in base ALPHABET."""
+    codes = np.concatenate([np.zeros(ORDER - 1, np.int32), alphabet[_code_points(text or "")].astype(np.int32)])
+    size = len(codes) - ORDER + 1
+    grams = np.zeros(size, np.int32)
+    for position in range(ORDER):
+        grams = grams * ALPHABET + codes[position:position + size]
+    return grams
+
+
+def count_ngrams(docs: DataFrame, text: str, group: str, groups: int, alphabet: np.ndarray) -> DataFrame:
+    """Occurrences of each n-gram in all texts: ``gram`` and one column ``n0``, ``n1``, ... per value of ``group``.
+
+    ``group`` numbers each row's group from 0; a null puts a row in no group.  Each task counts before the shuffle.
+    """
+    names = [f"n{i}" for i in range(groups)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, held, size = np.zeros((groups, CELLS), np.int32), [[] for _ in range(groups)], 0
+
+        def settle():
+            for number, parts in enumerate(held):
+                if parts:
+                    total[number] += np.bincount(np.concatenate(parts), minlength=CELLS).astype(np.int32)
+                    parts.clear()
+
+        for batch in batches:
+            for value, number in zip(batch.column(0), batch.column(1).to_pylist()):
+                if number is None:
+                    continue
+                held[number].append(ngrams(value.as_py(), alphabet))
+                size += len(held[number][-1])
+                if size > SLICE_CHARS:
+                    settle()
+                    size = 0
+        settle()
+        seen = np.flatnonzero(total.any(axis=0))
+        for start in range(0, len(seen), 1 << 18):
+            part = seen[start:start + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(n[part].astype(np.int64)) for n in total)],
+                                             ["gram", *names])
+
+    counted = docs.select(text, group).mapInArrow(count, "gram int, " + ", ".join(f"{n} long" for n in names))
+    return counted.groupBy("gram").agg(*(F.sum(n).alias(n) for n in names))

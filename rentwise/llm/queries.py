@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import byte_bpe, embedding_dedup, simhash, warc_zstd
+from rentwise.llm import byte_bpe, embedding_dedup, entropy_difference, page_text, quality_model, simhash, warc_zstd
 from rentwise.session import job_dir
 
 SIMHASH_SHINGLE_WORDS = 3
@@ -17,6 +17,26 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _trusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that people labelled as good and not toxic."""
+    return _table(spark, folder, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+
+
+def document_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how much more it resembles the trusted documents than the whole corpus."""
+    return entropy_difference.entropy_difference(_table(spark, folder, "documents"), _trusted(spark, folder))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def accepted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that read like the trusted ones of their language."""
+    return quality_model.accepted_documents(_table(spark, folder, "documents"), _trusted(spark, folder))
+
+
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives, read them back and list the records."""
     target = job_dir(spark, "page-archives")
