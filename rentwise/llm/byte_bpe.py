@@ -59,7 +59,8 @@ def encode(text: Column | str, ranks: bytes) -> Column:
             ends.append(ends[-1] + sum(map(len, found)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
 
-    return encode_texts(text)
+    # Uses of the ids share one evaluation, as Spark does not repeat a column that it holds for non-deterministic.
+    return encode_texts.asNondeterministic()(text)
 
 
 def _per_list(lists: pa.Array, use) -> list:
