@@ -40,7 +40,8 @@ def entropy_difference(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("words"))
     listed = written(target.select(F.col(doc_id).alias("doc_id")).distinct().withColumn("part", F.lit(0)), "entropy-target")
     alphabet = alphabet_of(rows, "words")
-    parted = rows.join(listed, "doc_id", "left").select("words", F.coalesce("part", F.lit(1)).alias("part"))
+    # The list grows with the corpus, so the join is a shuffle at every size.
+    parted = rows.join(listed.hint("merge"), "doc_id", "left").select("words", F.coalesce("part", F.lit(1)).alias("part"))
     counted = count_ngrams(parted, "words", "part", 2, alphabet).toArrow()
     wanted, rest = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
     grams = counted["gram"].to_numpy()
