@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.llm.common import connected_components, written
 
 SAMPLE_ROWS = 20_000  # bound of the sample on which the centres are fitted
-CELL_ROWS = 2_000  # vectors per cell aimed at
+CELL_ROWS = 2_000  # vectors of one label per cell aimed at
 MAX_CELLS = 1_024
 BLOCK_ROWS = 4_000  # a larger cell is compared in blocks of this many vectors
 SLACK = 1e-6  # widens the borders for rounding
@@ -39,35 +40,49 @@ def spherical_kmeans(points: np.ndarray, cells: int, rounds: int = 10, seed: int
     return np.unique(centres, axis=0)
 
 
-def _fit(vectors: DataFrame, rows: int) -> dict[int, np.ndarray]:
-    """Centres for each vector length, fitted on at most SAMPLE_ROWS vectors picked by hash."""
-    sample = vectors.select("vector", F.xxhash64("id").alias("h")).orderBy("h").limit(SAMPLE_ROWS).toArrow()["vector"]
-    sample = sample.combine_chunks()
-    cells = min(MAX_CELLS, -(-rows // CELL_ROWS))
-    lengths = np.diff(sample.offsets.to_numpy()) if len(sample) else np.zeros(0, int)
-    return {int(n): spherical_kmeans(_matrix(sample.filter(pa.array(lengths == n))), cells) for n in np.unique(lengths)}
+def _fit(vectors: DataFrame) -> dict[tuple[object, int], np.ndarray]:
+    """Centres for each label and vector length with more rows than one cell should hold.
+
+    Fitted on at most SAMPLE_ROWS vectors picked by hash.  There are at most about MAX_CELLS centres in all.
+    """
+    length = F.size("vector").alias("length")
+    kinds = written(vectors.groupBy("label", length).agg(F.count("*").alias("n")), "embedding-kinds")
+    per_cell = max(CELL_ROWS, (kinds.agg(F.sum("n")).first()[0] or 0) // MAX_CELLS)
+    large = kinds.where(F.col("n") > per_cell)
+    sample = (vectors.withColumn("length", length).join(F.broadcast(large), ["label", "length"])
+              .orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("label", "length", "n", "vector").toArrow().combine_chunks())
+    centres = {}
+    for label, size, rows in {tuple(row.values()) for row in sample.select(["label", "length", "n"]).to_pylist()}:
+        own = sample.filter((pc.field("label") == label) & (pc.field("length") == size))
+        centres[label, size] = spherical_kmeans(_matrix(own["vector"].combine_chunks()), -(-rows // per_cell))
+    return centres
 
 
 def _assign(batches, centres, threshold):
     """Each vector in its own cell, and as a guest wherever a vector linked to it may be at home."""
     reach = np.sqrt(max(0.0, 1 - threshold ** 2)) + SLACK
+
+    def dealt(rows, cell, at_home):
+        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(cell.astype(np.int32)), pa.array(at_home)],
+                                          ["id", "copies", "label", "vector", "cell", "at_home"])
+
     for batch in batches:
-        vectors = batch.column("vector")
-        lengths = np.diff(vectors.offsets.to_numpy())
-        for n in np.unique(lengths):
-            of_length = np.flatnonzero(lengths == n)
-            part = batch.take(pa.array(of_length))
-            points, own_centres = _matrix(part.column("vector")), centres.get(int(n))
-            if own_centres is None:  # no vector of this length was in the sample: one cell
-                own_centres = np.zeros((1, n))
-            closeness = points @ own_centres.T
+        lengths, labels = np.diff(batch.column("vector").offsets.to_numpy()), batch.column("label")
+        single = np.ones(len(lengths), bool)  # labels that fit into one cell
+        for (label, size), middle in centres.items():
+            own = (lengths == size) & pc.equal(labels, label).to_numpy(zero_copy_only=False)
+            if not own.any():
+                continue
+            single &= ~own
+            part = batch.take(pa.array(np.flatnonzero(own)))
+            closeness = _matrix(part.column("vector")) @ middle.T
             home = np.argmax(closeness, axis=1)
-            apart = np.sqrt(np.maximum(0, 2 - 2 * own_centres @ own_centres.T))
-            lag = closeness[np.arange(len(points)), home][:, None] - closeness
+            apart = np.sqrt(np.maximum(0, 2 - 2 * middle @ middle.T))
+            lag = closeness[np.arange(len(home)), home][:, None] - closeness
             row, cell = np.nonzero(lag <= apart[home] * reach + SLACK)
-            out = part.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
-                                             ["id", "copies", "label", "vector", "cell", "at_home"])
+            yield dealt(part.take(pa.array(row)), cell, home[row] == cell)
+        rest = batch.take(pa.array(np.flatnonzero(single)))
+        yield dealt(rest, np.zeros(len(rest), np.int32), np.ones(len(rest), bool))
 
 
 def _compare(table: pa.Table, threshold: float) -> pa.Table:
@@ -120,7 +135,7 @@ def embedding_links(vectors: DataFrame, threshold: float, vec_id: str = "vec_id"
     classes = written(usable.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                                                          F.first("label").alias("label"), F.first("vector").alias("vector")),
                       "embedding-classes")
-    centres = _fit(classes, classes.count())
+    centres = _fit(classes)
     assigned = written(classes.select("id", "copies", "label", "vector").mapInArrow(
         lambda batches: _assign(batches, centres, threshold),
         classes.select("id", "copies", "label", "vector", F.lit(0).alias("cell"), F.lit(True).alias("at_home")).schema),
