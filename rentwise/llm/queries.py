@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import byte_bpe, embedding_dedup, entropy_difference, page_text, quality_model, simhash, warc_zstd
+from rentwise.llm import byte_bpe, decontamination, embedding_dedup, entropy_difference, page_text, personal_data, quality_model, simhash, warc_zstd
 from rentwise.session import job_dir
 
 SIMHASH_SHINGLE_WORDS = 3
@@ -63,3 +63,25 @@ def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with near-equal SimHash fingerprints."""
     groups = simhash.simhash_groups(_table(spark, folder, "documents"), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start, s.end)), ",")
+
+    base = F.filter("spans", lambda s: s.kind < len(personal_data.PATTERNS))
+
+    def counted(number):
+        return F.size(F.filter("spans", lambda s: s.kind == number)).cast("long")
+
+    counts = [counted(number).alias(f"n_{kind}") for number, kind in enumerate(personal_data.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or paraphrased."""
+    return decontamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
