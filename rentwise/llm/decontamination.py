@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ def common_subsequence(needle: list, hay: list) -> int:
 def _numbered(batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """``doc`` and ``ids``: the numbers of all its words, -1 for those outside the vocabulary."""
     for batch in batches:
-        found = [np.fromiter((vocabulary.get(word, -1) for word in words_of(text.as_py())), np.int32) for text in batch.column(1)]
+        found = [np.fromiter(map(vocabulary.get, words_of(text.as_py()), repeat(-1)), np.int32) for text in batch.column(1)]
         ends = np.cumsum([0, *map(len, found)])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.concatenate(found) if found else np.zeros(0, np.int32)))], ["doc", "ids"])
@@ -58,12 +59,12 @@ def _numbered(batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int]) ->
 
 def _sums(matrix: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sums of the matrix's rows over runs of ``rows``, which end before ``ends``; a few runs at a time stay in the cache."""
-    sums = np.zeros((len(ends), matrix.shape[1]))
+    sums = np.zeros((len(ends), matrix.shape[1]), matrix.dtype)
     for first in range(0, len(ends), 512):
         begin = ends[first - 1] if first else 0
         upto = np.append(0, ends[first:first + 512] - begin)
         running = np.cumsum(matrix[rows[begin:begin + upto[-1]]], axis=0)
-        sums[first:first + 512] = np.diff(np.vstack([np.zeros(matrix.shape[1]), running])[upto], axis=0)
+        sums[first:first + 512] = np.diff(np.vstack([np.zeros_like(running[:1], shape=(1, matrix.shape[1])), running])[upto], axis=0)
     return sums
 
 
@@ -175,7 +176,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     telling = np.full(len(names) + 1, -1)  # the last place answers for words outside the vocabulary
     telling[kept] = np.arange(len(kept))
     weights = np.log((1 + passages) / (1 + rarity[kept])) + 1
-    space = weights[:, None] * latent_space(texts, telling, weights)
+    space = (weights[:, None] * latent_space(texts, telling, weights)).astype(np.float32)
 
     def unit(matrix):
         norms = np.linalg.norm(matrix, axis=1, keepdims=True)
