@@ -48,9 +48,16 @@ def common_subsequence(needle: list, hay: list) -> int:
     return len(needle) - row.bit_count()
 
 
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, which bounds what numpy holds at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _numbered(batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """``doc`` and ``ids``: the numbers of all its words, -1 for those outside the vocabulary."""
-    for batch in batches:
+    for batch in _few(batches):
         found = [np.fromiter(map(vocabulary.get, words_of(text.as_py()), repeat(-1)), np.int32) for text in batch.column(1)]
         ends = np.cumsum([0, *map(len, found)])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
@@ -96,7 +103,7 @@ class _Passages:
 def _chunk_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """In how many passages each word occurs, and under term -1 the number of passages."""
     total, passages = np.zeros(words, np.int64), 0
-    for batch in batches:
+    for batch in _few(batches):
         found = _Passages(batch.column(0), np.append(np.arange(words), -1))
         pairs = np.sort(np.repeat(np.arange(len(found.sizes)), found.sizes) * words + found.terms)
         total += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % words, minlength=words)
@@ -108,9 +115,8 @@ def _summed(texts: DataFrame, product, height: int, width: int) -> np.ndarray:
     """Sum over all tasks of what ``product(lists, total)`` adds up, a matrix that does not grow with the corpus."""
     def partial(batches):
         total = np.zeros((height, width))
-        for batch in batches:
-            if batch.num_rows:
-                product(batch.column(0), total)
+        for batch in _few(batches):
+            product(batch.column(0), total)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(height, dtype=np.int32)), *map(pa.array, total.T.copy())],
                                          ["row", *(f"v{i}" for i in range(width))])
 
@@ -202,7 +208,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
         return (share, answered) if share >= COPIED or answered else None
 
     def search(batches):
-        for batch in batches:
+        for batch in _few(batches):
             docs, lists = batch.column(0).to_numpy(), batch.column(1)
             offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
             found, best = _Passages(lists, telling), {}
