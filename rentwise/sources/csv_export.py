@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps keep microseconds and an explicit offset, so the text does not
@@ -39,16 +40,15 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               single_file: bool = False) -> int:
     """Write ``df`` (or its listed columns, in that order) as CSV; return rows written.
 
-    The rows are counted by a count of the exported frame, which Spark answers
-    from file metadata when the frame is a stored Parquet table.
+    The rows are counted as they are written.
     ``single_file`` coalesces to one part (only for small tables).
     """
     out = df.select(*columns) if columns else df
-    rows = out.count()
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return rows
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -19,6 +19,7 @@ import json
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from typing import Protocol
 
@@ -93,7 +94,7 @@ def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, toke
     """One staged response row per (store_id, request_date) row of ``requests``.
 
     ``data_url`` may contain ``{store_id}``, filled in per request, to address
-    each store's feed.  A server error (5xx) or a connection failure is retried
+    each store's feed.  A server error (5xx), a request to slow down (429) or a connection failure is retried
     up to ``retries`` times, waiting ``backoff`` seconds and doubling; the last
     answer is kept.  Connection errors and timeouts become rows with a NULL
     status and the error class, so every requested pair is accounted for.
@@ -109,7 +110,7 @@ def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, toke
                 answer = (status, body, None)
             except Exception as err:  # network failures are reported as rows
                 status, answer = None, (None, None, type(err).__name__)
-            if attempt == retries_left or (status is not None and status < 500):
+            if attempt == retries_left or (status is not None and status < 500 and status != 429):
                 return answer
             time.sleep(wait)
             wait *= 2
@@ -133,8 +134,9 @@ def stage_responses(responses: DataFrame, path: str) -> DataFrame:
 
     Everything downstream reads the staged copy, so validation and landing can
     be re-run without repeating a single HTTP request.  Each response gets a
-    ``fetch_id``, unique within the staged set.
+    ``fetch_id`` that no other run gives out.
     """
-    with_ids = responses.withColumn("fetch_id", F.monotonically_increasing_id())
+    run = F.lit(uuid.uuid4().hex)
+    with_ids = responses.withColumn("fetch_id", F.shiftrightunsigned(F.xxhash64(run, "store_id", "request_date"), 1))
     with_ids.write.mode("overwrite").parquet(path)
     return responses.sparkSession.read.parquet(path)

@@ -68,8 +68,12 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str,
         stale = (incoming[key] == known["_key"]) & (known["_version"] >= incoming[version])
         incoming = incoming.join(known, stale, "left_anti")
     generation = time.time_ns() // 1000
+    if range_width:  # one task per key range, unless a range is large
+        incoming = incoming.hint("rebalance", KEY_RANGE)
     (incoming.withColumn(GENERATION, F.lit(generation))
              .write.mode("append").partitionBy(*partitions).parquet(path))
+    if _read(spark, path) is None:  # nothing was ever written: no rows came in
+        return updates.limit(0)
     return read_latest(spark, path, key, version).select(*updates.columns)
 
 

@@ -2,7 +2,8 @@
 
 Each micro-batch is reduced to the newest version of every rental it holds
 (``max_by`` per rental_id) and written as one generation of the table, named
-by the batch id.  Readers take the newest version per rental across all
+by the checkpoint's own id and the batch id, so that a new checkpoint or a
+compacted table never has a generation of the same name.  Readers take the newest version per rental across all
 generations, so a late older version, written in a later batch, never wins,
 and no streaming state is needed: a batch costs work in proportion to its
 size, whatever the size of the table.  The checkpoint records the consumed
@@ -12,6 +13,9 @@ restart neither loses nor doubles an update.
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
@@ -38,11 +42,18 @@ def rental_changes(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
+def first_generation(spark: SparkSession, checkpoint: str) -> int:
+    """Where the generations of a checkpoint begin, from the id that Spark gives every new checkpoint."""
+    query_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return (zlib.crc32(query_id.encode()) + 1) << 30
+
+
 def maintain_current_rentals(changes: DataFrame, table_path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the latest version of every rental at ``table_path``."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_generation(latest_versions(batch, "rental_id", "last_update"), table_path, batch_id)
+        generation = first_generation(batch.sparkSession, checkpoint) + batch_id
+        write_generation(latest_versions(batch, "rental_id", "last_update"), table_path, generation)
 
     writer = changes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
