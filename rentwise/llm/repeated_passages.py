@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.common import written
 
-PHRASE_WORDS = 8
+PHRASE_WORDS = 12
 SHARD_CHARS = 8 << 20  # text per shard, which bounds its automaton
 PIECE_WINDOWS = 64  # confirmed passages travel in pieces of so many windows
 BASE = np.uint64(0x9E3779B97F4A7C15)
