@@ -129,12 +129,6 @@ LONGEST_RENTAL_IF_OVER_SQL = _CUR + """SELECT max_hours FROM (
   FROM cur WHERE return_date IS NOT NULL) WHERE max_hours > 4800"""
 
 
-def rental_orphan_rows(current: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Current rentals pointing at a copy that is not in inventory."""
-    return (current.join(inventory.select("inventory_id"), "inventory_id", "left_anti")
-                   .select("rental_id", "inventory_id", "customer_id", "rental_date"))
-
-
 RENTAL_ORPHAN_COPIES_SQL = _CUR + """SELECT rental_id, inventory_id, customer_id, rental_date FROM cur
 WHERE inventory_id NOT IN (SELECT inventory_id FROM inventory)"""
 
