@@ -1,8 +1,7 @@
 """Validation of the raw extracts: how many rows each known defect affects.
 
-Every check is one ungrouped aggregate (a single row), so the report is a
-union of a handful of rows however large the tables are; each check runs as
-distributed aggregates and anti-joins over its whole table.
+Every check is an ungrouped aggregate, so the report is a union of a handful of
+rows however large the tables are.  Rentals are merged once for all their checks.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.plans.catalog import stocked_film_ids
-from rentwise.plans.clean import CURRENT_RENTALS_SQL, current_rentals, distinct_payments
+from rentwise.plans.clean import CURRENT_RENTALS_SQL, distinct_payments
 
 
 def _repeats(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -24,17 +23,29 @@ def _rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def _rental_checks(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """All checks of rentals, (check, row_count), from one merge of their versions."""
+    versions = rental.groupBy(*rental.columns).agg(F.count(F.lit(1)).alias("n"))
+    newest = [F.max_by(name, "last_update").alias(name) for name in ("rental_date", "return_date", "inventory_id")]
+    current = versions.groupBy("rental_id").agg(F.sum(F.col("n") - 1).alias("repeats"),
+                                                (F.count(F.lit(1)) - 1).alias("older"), *newest)
+    copies = inventory.select("inventory_id", F.lit(True).alias("known")).distinct()
+    checks = {
+        "rental_exact_repeats": F.sum("repeats"),
+        "rental_older_versions": F.sum("older"),
+        "rental_open": F.count_if(F.col("return_date").isNull()),
+        "rental_negative_duration": F.count_if(F.col("return_date") < F.col("rental_date")),
+        "rental_unknown_copy": F.count_if(F.col("known").isNull()),
+    }
+    counts = current.join(copies, "inventory_id", "left").agg(*(total.alias(name) for name, total in checks.items()))
+    rows = F.array(*(F.struct(F.lit(name).alias("check"), F.col(name).alias("row_count")) for name in checks))
+    return counts.select(F.inline(rows))
+
+
 def extract_quality_checks(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame,
                            film_category: DataFrame, film_actor: DataFrame) -> DataFrame:
     """One row per check: (check, row_count), zero when the defect is absent."""
-    current = current_rentals(rental)
     checks = {
-        "rental_exact_repeats": _repeats(rental, rental.columns),
-        "rental_older_versions": _repeats(rental.distinct(), ["rental_id"]),
-        "rental_open": _rows(current.filter(F.col("return_date").isNull())),
-        "rental_negative_duration": _rows(current.filter(F.col("return_date") < F.col("rental_date"))),
-        "rental_unknown_copy": _rows(current.join(inventory.select("inventory_id").distinct(),
-                                                  "inventory_id", "left_anti")),
         "payment_exact_repeats": _repeats(payment, payment.columns),
         "payment_without_rental": _rows(distinct_payments(payment).filter(F.col("rental_id").isNull())),
         "copy_unknown_film": _rows(inventory.join(film.select("film_id"), "film_id", "left_anti")),
@@ -42,13 +53,10 @@ def extract_quality_checks(rental: DataFrame, payment: DataFrame, inventory: Dat
         "film_category_repeats": _repeats(film_category, ["film_id", "category_id"]),
         "film_actor_repeats": _repeats(film_actor, ["actor_id", "film_id"]),
     }
-    rows = [df.select(F.lit(name).alias("check"), F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
-                      .alias("row_count"))
-            for name, df in checks.items()]
-    out = rows[0]
-    for df in rows[1:]:
-        out = out.unionByName(df)
-    return out
+    out = _rental_checks(rental, inventory)
+    for name, df in checks.items():
+        out = out.unionByName(df.select(F.lit(name).alias("check"), "row_count"))
+    return out.select("check", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
 EXTRACT_QUALITY_CHECKS_SQL = f"WITH cur AS ({CURRENT_RENTALS_SQL})" + """
