@@ -1,6 +1,7 @@
 """Clean a corpus for language-model training, from raw documents to token ids.
 
-Each stage takes (spark, documents, table folder) and works on all that the stage before it kept.
+Each stage takes (spark, documents, table folder) and works on all that the stage before it kept.  A document is known
+by its id: rows without one are dropped, and of rows that share one, the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
@@ -26,18 +27,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of every group of near copies."""
     groups = simhash_groups(docs, SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").hint("merge"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id").hint("merge"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, copied or paraphrased."""
     leaks = contaminated_documents(docs, table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks.hint("merge"), "doc_id", "left_anti")
+    return docs.where("doc_id IS NOT NULL").join(leaks.hint("merge"), "doc_id", "left_anti")
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and the terms that disclose it, in every text."""
-    found = find_personal_data(docs).select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans"))
+    found = find_personal_data(docs).select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans")).dropDuplicates(["found_id"])
     clean = docs.join(found.hint("merge"), F.col("doc_id") == F.col("found_id")).withColumn("text", sanitise("text", "found_spans"))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

@@ -156,11 +156,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
 
     Returns ``doc_id``, ``item_id``, ``cosine`` (in the latent space), ``shared`` (share of the item's telling words
     that the passage has in their order) and ``has_answer``.  ``answer`` names a benchmark column; without it, or where it is
-    null, an item's last words stand for its answer.  Texts or items without words match nothing.  The benchmark is a
+    null, an item's last words stand for its answer.  Texts or items without words match nothing; those without an id
+    are searched like any other and reported with a null.  The benchmark is a
     fixed list of at most MAX_ITEMS items, which does not grow with the corpus.
     """
     columns = [F.col(item_id).alias("id"), F.col(item).alias("t"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("a")]
-    listed = benchmark.select(*columns).where("id IS NOT NULL").limit(MAX_ITEMS + 1).collect()
+    listed = benchmark.select(*columns).limit(MAX_ITEMS + 1).collect()
     if len(listed) > MAX_ITEMS:
         raise ValueError(f"the benchmark has more than {MAX_ITEMS} items")
     items = [(row.id, words, words_of(row.a) or words[-ANSWER_WORDS:]) for row in listed if (words := words_of(row.t))]
@@ -209,7 +210,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
 
     def search(batches):
         for batch in _few(batches):
-            docs, lists = batch.column(0).to_numpy(), batch.column(1)
+            docs, lists = batch.column(0), batch.column(1)
             offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
             found, best = _Passages(lists, telling), {}
             vectors = unit(found.times(space))
@@ -220,7 +221,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
                     match = confirmed(values[offsets[row]:offsets[row + 1]], int(found.number[start + passage]), item)
                     if match:
                         best[row, item] = max(best.get((row, item), (0.0,)), (match[0], float(closeness[passage, piece]), match[1]))
-            rows = [(docs[row], items[item][0], cosine, share, answered) for (row, item), (share, cosine, answered) in best.items()]
+            rows = [(docs[row].as_py(), items[item][0], cosine, share, answered) for (row, item), (share, cosine, answered) in best.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()))], ["doc_id", "item_id", "cosine", "shared", "has_answer"])

@@ -149,7 +149,7 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                 passages.add(doc, text)
                 continue
             words, kept = words_of(text), None
-            if passages.found and len(words) >= window:
+            if passages.found and doc is not None and len(words) >= window:
                 gone = passages.repeated(doc, words)
                 kept = [word for word, drop in zip(words, gone.tolist()) if not drop]
             kept = words if kept is None else kept
@@ -164,20 +164,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doc_id: str = "d
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left (words joined by one space), one row per input
     row.  All repeats are judged on the texts as given.  A null text counts as empty; a text of fewer words than a
-    window keeps them all; repeats within one document stay.
+    window keeps them all; repeats within one document stay.  Rows that share an id count as one document; a row without
+    one has no place in the order, so it keeps its words and no other row loses any to it.
     """
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("words"))
     chars = rows.agg(F.sum(F.length("words"))).first()[0] or 0
     shards = -(-chars // SHARD_CHARS) or 1
-    shard = F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int")
 
-    phrases = written(rows.mapInArrow(lambda batches: _phrases(batches, window), "phrase long, doc long"), "passage-phrases")
+    def shard(doc):
+        return F.pmod(F.xxhash64(doc), F.lit(shards)).cast("int").alias("shard")
+
+    phrases = written(rows.where("doc IS NOT NULL").mapInArrow(lambda batches: _phrases(batches, window), "phrase long, doc long"), "passage-phrases")
     shared = written(phrases.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase"),
                      "passage-shared-phrases")
     hits = phrases.join(shared, "phrase").groupBy("doc").agg(F.collect_list("phrase").alias("phrases"))
     windows = (rows.join(written(hits, "passage-hits").hint("merge"), "doc").select("doc", "words", "phrases")
                .mapInArrow(lambda batches: _windows(batches, window), "win long, doc long, place int"))
-    confirmed = (windows.withColumn("shard", shard).groupBy("win")
+    confirmed = (windows.withColumn("shard", shard("doc")).groupBy("win")
                  .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by("place", "doc").alias("place"),
                       F.collect_set("shard").alias("shards")).where("first < last"))
     piece = F.floor(F.col("place") / PIECE_WINDOWS).cast("int").alias("piece")
@@ -186,6 +189,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doc_id: str = "d
     schema = "shard int, kind int, doc long, words string"
     pieces = (rows.join(needed.hint("merge"), "doc").select("doc", "words", "needed")
               .mapInArrow(lambda batches: _pieces(batches, window), schema))
-    stream = pieces.unionByName(rows.select(shard.alias("shard"), F.lit(1).alias("kind"), "doc", "words"))
+    stream = pieces.unionByName(rows.select(shard(F.coalesce("doc", F.xxhash64("words"))), F.lit(1).alias("kind"), "doc", "words"))
     return (stream.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
             .mapInArrow(lambda batches: _locate(batches, window), "doc_id long, n_words long, n_removed long, text string"))

@@ -174,12 +174,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_distance: int, doc_i
 
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id`` (smallest id reachable, itself included), one row
     per input row; other columns of ``docs`` are ignored.  Texts without words have fingerprint 0 and link like any
-    other; a null text counts as empty.  Equal fingerprints are one node of the search, so copies cost nothing there.
+    other; a null text counts as empty.  Equal fingerprints are one node of the search, so copies cost nothing there.  A row
+    without an id gets the component of the rows with its fingerprint, null if none of them has an id.
     """
     prints = written(docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint")),
                      "simhash-fingerprints")
     nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-nodes")
-    filed = nodes.mapInArrow(lambda batches: _file(batches, max_distance), "filing int, bucket long, rank long, doc long")
+    filed = nodes.where("first IS NOT NULL").mapInArrow(lambda batches: _file(batches, max_distance), "filing int, bucket long, rank long, doc long")
     # Ranks are unsigned: within a bucket the top bits agree except the first, which the bucket column orders.
     ordered = filed.repartition("filing", "bucket").sortWithinPartitions("filing", "bucket", "rank")
     links = ordered.mapInArrow(lambda batches: _links(batches, max_distance), "a long, b long")

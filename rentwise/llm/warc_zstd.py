@@ -31,18 +31,19 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _uri(url: str | None, record_id: int) -> str:
+def _uri(url: str | None, name: str) -> str:
     """A header-safe target: control characters and spaces percent-encoded; the record's own name for a null URL."""
-    return "".join(c if c > " " and c != "\x7f" else f"%{ord(c):02X}" for c in url) if url else f"urn:record:{record_id}"
+    return "".join(c if c > " " and c != "\x7f" else f"%{ord(c):02X}" for c in url) if url else name
 
 
-def record(record_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(record_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC/1.1 record; a revisit names the record holding the equal payload and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
+    name = f"urn:uuid:{uuid.uuid4()}" if record_id is None else f"urn:record:{record_id}"
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-               f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Date: {date}",
-               f"WARC-Target-URI: {_uri(url, record_id)}", f"WARC-Payload-Digest: sha1:{sha1_base32(payload)}",
+               f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}",
+               f"WARC-Target-URI: {_uri(url, name)}", f"WARC-Payload-Digest: sha1:{sha1_base32(payload)}",
                "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if refers_to is not None:
         headers += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:record:{refers_to}>"]
@@ -101,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
     """Write one record per row of ``pages`` to archives in ``folder``; returns ``archive`` (file name), ``records``.
 
     Of rows with equal payloads of at least ``min_revisit_bytes``, the one with the largest id becomes the response and
-    the others revisit it.  A null payload counts as empty.  ``folder`` is a path or URI that all executors reach.  A
+    the others revisit it.  A null payload counts as empty; a row without an id is always a response, under a random name.  ``folder`` is a path or URI that all executors reach.  A
     task that is run again writes new files, and the returned table names only those of finished tasks.
     """
     files, base = FileSystem.from_uri(folder)
@@ -148,7 +149,7 @@ def frames(stream) -> Iterator[bytes]:
 
 
 def _number(uri: str | None) -> int | None:
-    return int(uri.removeprefix("<urn:record:").removesuffix(">")) if uri else None
+    return int(uri.removeprefix("<urn:record:").removesuffix(">")) if uri and uri.startswith("<urn:record:") else None
 
 
 def parse(data: bytes) -> tuple:
