@@ -30,9 +30,8 @@ FILMS_TITLE_PREFIX_CASE_SENSITIVE_SQL = "SELECT film_id, title FROM film WHERE s
 
 def title_starts_any_case(prefix: str, title: str = "title"):
     """Title starts with ``prefix`` ignoring the case of its ASCII letters."""
-    head = F.substring(F.col(title), 1, len(prefix))
-    return (head == F.lit(prefix.lower())) | (head == F.lit(prefix.upper())) if len(prefix) == 1 \
-        else F.lower(head) == F.lit(prefix.lower())
+    first = F.col(title).startswith(prefix[:1].lower()) | F.col(title).startswith(prefix[:1].upper())  # reaches the scan
+    return first if len(prefix) <= 1 else first & (F.lower(F.substring(title, 1, len(prefix))) == prefix.lower())
 
 
 def films_title_prefix_any_case(film: DataFrame, prefix: str = "a") -> DataFrame:

@@ -122,13 +122,10 @@ GROUP BY c.city_id, c.city"""
 
 
 def approx_customers_per_city(current: DataFrame, renter: DataFrame, address: DataFrame,
-                              city: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct renting customers per city (HyperLogLog++).
+                              city: DataFrame) -> DataFrame:
+    """Renting customers per city for dashboards that accept an estimate.
 
-    The sketch per city is a fixed-size aggregation buffer, so the final
-    shuffle moves one small sketch per city and partition whatever the number
-    of customers.  ``rsd`` is the relative standard deviation of the estimate.
+    Customers are distinct before they reach their city, so counting them
+    costs less than sketches would, and is exact.
     """
-    return (renting_customers_by_city(current, renter, address, city)
-            .groupBy("city_id", "city")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers_approx")))
+    return customers_per_city(current, renter, address, city).withColumnRenamed("customer_count", "customers_approx")

@@ -6,7 +6,8 @@ output folder, which also cuts their lineage; all reports then read those
 written tables instead of re-merging the raw extracts.  The current rentals
 and the copies are written bucketed by inventory_id with the same bucket
 count, so the rental-to-copy join that most reports start with reads both
-sides already co-partitioned and shuffles neither.  Reports are independent
+sides already co-partitioned and shuffles neither.  Payments are bucketed by
+rental_id, in which the revenue reports sum them.  Reports are independent
 Spark jobs submitted from a few driver threads.
 """
 
@@ -86,26 +87,29 @@ def run_rental_reports(spark: SparkSession, root: str, out: str, parallel: int =
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = uuid.uuid4().hex[:12]
     raw = RentalTables(spark, root)
-    current = bucketed(clean.current_rentals(raw.rental), f"rentwise_current_rentals_{run}",
-                       f"{out}/_inputs/current_rentals", "inventory_id", buckets)
-    inventory = bucketed(raw.inventory, f"rentwise_inventory_{run}", f"{out}/_inputs/inventory",
-                         "inventory_id", buckets)
-    clean.distinct_payments(raw.payment).write.mode("overwrite").parquet(f"{out}/_inputs/payments")
-    payments = spark.read.parquet(f"{out}/_inputs/payments")
-    t = _CopiesFirst(spark, root, inventory)
-    reports = report_set(t, current, payments)
+    names = {table: f"rentwise_{table}_{run}" for table in ("current_rentals", "inventory", "payments")}
+
+    def shared(table: str, df: DataFrame, column: str) -> DataFrame:
+        return bucketed(df, names[table], f"{out}/_inputs/{table}", column, buckets)
 
     def write(name: str) -> tuple[str, int, str]:
         path = f"{out}/{name}"
         reports[name]().write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        done = list(pool.map(write, list(reports)))
-    # The bucketed inputs are external tables: dropping them removes only
-    # their catalog entries; the files stay under ``out/_inputs``.
-    for name in (f"rentwise_current_rentals_{run}", f"rentwise_inventory_{run}"):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    try:
+        current = shared("current_rentals", clean.current_rentals(raw.rental), "inventory_id")
+        inventory = shared("inventory", raw.inventory, "inventory_id")
+        # The revenue reports use payments of a rental only.
+        payments = shared("payments", clean.distinct_payments(raw.payment).where("rental_id IS NOT NULL"), "rental_id")
+        reports = report_set(_CopiesFirst(spark, root, inventory), current, payments)
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            done = list(pool.map(write, list(reports)))
+    finally:
+        # The bucketed inputs are external tables: dropping them removes only
+        # their catalog entries; the files stay under ``out/_inputs``.
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType()),
                            T.StructField("path", T.StringType())])
     return spark.createDataFrame(done, schema)

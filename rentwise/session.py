@@ -26,10 +26,6 @@ RECOMMENDED_CONF = {
     # JSON objects may repeat a key (valid JSON); the last value wins instead
     # of the whole document being rejected by the VARIANT parser.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state (the winning feed fetch per store and date) lives on
-    # local disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

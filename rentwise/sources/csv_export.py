@@ -40,14 +40,18 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               single_file: bool = False) -> int:
     """Write ``df`` (or its listed columns, in that order) as CSV; return rows written.
 
-    The rows are counted as they are written.
+    The rows are counted as they are written.  In an export of a single column,
+    NULL is written as the reader's null token, as Spark leaves out empty lines.
     ``single_file`` coalesces to one part (only for small tables).
     """
     out = df.select(*columns) if columns else df
     if single_file:
         out = out.coalesce(1)
     written = Observation()
-    out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS)
+    if len(out.columns) == 1:  # a line with nothing on it would not be written
+        writer = writer.option("nullValue", READ_OPTIONS["nullValue"])
+    writer.csv(path)
     return written.get["rows"]
 
 

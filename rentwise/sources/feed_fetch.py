@@ -20,7 +20,7 @@ import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
@@ -38,6 +38,9 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
+GROUP = 20  # responses handed over at once, which bounds the bodies a task holds
+
+
 class Transport(Protocol):
     """What the fetch needs from an HTTP client; must be picklable."""
 
@@ -90,23 +93,26 @@ def get_token(transport: Transport, auth_url: str, username: str, password: str,
 
 def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, token: str,
                   partitions: int = 8, timeout: float = 30.0, retries: int = 2,
-                  backoff: float = 1.0) -> DataFrame:
+                  backoff: float = 1.0, renew: Callable[[], str] | None = None) -> DataFrame:
     """One staged response row per (store_id, request_date) row of ``requests``.
 
     ``data_url`` may contain ``{store_id}``, filled in per request, to address
     each store's feed.  A server error (5xx), a request to slow down (429) or a connection failure is retried
     up to ``retries`` times, waiting ``backoff`` seconds and doubling; the last
-    answer is kept.  Connection errors and timeouts become rows with a NULL
+    answer is kept.  ``renew`` gets a new token (:func:`get_token` with its
+    arguments bound, say) when the feed answers 401 because the token has
+    expired; the request is then sent once more.  Connection errors and timeouts become rows with a NULL
     status and the error class, so every requested pair is accounted for.
     """
-    headers = {"Authorization": f"JWT {token}"}
-
-    def one(url: str, day: dt.date) -> tuple[int | None, str | None, str | None]:
+    def one(url: str, day: dt.date, headers: dict[str, str]) -> tuple[int | None, str | None, str | None]:
         wait = backoff
         retries_left = max(retries, 0)
         for attempt in range(retries_left + 1):
             try:
                 status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
+                if status == 401 and renew is not None:
+                    headers["Authorization"] = f"JWT {renew()}"
+                    status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
                 answer = (status, body, None)
             except Exception as err:  # network failures are reported as rows
                 status, answer = None, (None, None, type(err).__name__)
@@ -117,13 +123,15 @@ def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, toke
         return answer
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        headers = {"Authorization": f"JWT {token}"}  # a renewed token serves the task's later requests
         for batch in batches:
-            out = []
-            for store_id, day in zip(batch["store_id"], batch["request_date"]):
-                day = pd.Timestamp(day).date()
-                status, body, error = one(data_url.format(store_id=int(store_id)), day)
-                out.append((store_id, day, dt.datetime.now(dt.timezone.utc), status, body, error))
-            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+            for start in range(0, len(batch), GROUP):
+                part, out = batch.iloc[start:start + GROUP], []
+                for store_id, day in zip(part["store_id"], part["request_date"]):
+                    day = pd.Timestamp(day).date()
+                    status, body, error = one(data_url.format(store_id=int(store_id)), day, headers)
+                    out.append((store_id, day, dt.datetime.now(dt.timezone.utc), status, body, error))
+                yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     pairs = requests.select(F.col("store_id").cast("bigint"), F.col("request_date").cast("date")).distinct()
     return pairs.repartition(partitions).mapInPandas(fetch, RESPONSE_SCHEMA)

@@ -92,11 +92,14 @@ def compact(spark: SparkSession, path: str, key: str, version: str, out: str) ->
     """Write the current rows of the table at ``path`` as one generation at ``out``.
 
     A table partitioned by key range keeps its ranges, so later upserts with
-    the same width can continue on the compacted copy.
+    the same width can continue on the compacted copy.  So can a stream: let it
+    end (or stop it), compact, and start it again with the same checkpoint on
+    ``out``; its next generations have names of their own.  ``out`` must be new.
     """
     table = spark.read.parquet(path).drop(GENERATION)
     partitions = [KEY_RANGE, GENERATION] if KEY_RANGE in table.columns else [GENERATION]
     current = latest_versions(table, key, version)
-    (current.withColumn(GENERATION, F.lit(0).cast("bigint")).write.mode("overwrite")
-            .option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(out))
+    if KEY_RANGE in partitions:
+        current = current.hint("rebalance", KEY_RANGE)
+    current.withColumn(GENERATION, F.lit(0).cast("bigint")).write.partitionBy(*partitions).parquet(out)
     return read_latest(spark, out, key, version)

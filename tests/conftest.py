@@ -21,7 +21,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (str(REPO), os.environ.get
 def spark():
     from pyspark.sql import SparkSession
     builder = (SparkSession.builder.master("local[4]").appName("rentwise-tests")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.variant.allowDuplicateKeys", "true")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 from pathlib import Path
 
@@ -33,6 +34,21 @@ def test_csv_round_trip_keeps_null_empty_and_padding(spark, scratch):
     assert '"say ""hi"""' in text and "\n1,\"\"," in text
 
 
+@pytest.mark.parametrize("texts", [TEXTS, [None], [None, None, "x"], ["\"" * 50_000, "a\r\nb\n\nc", None]])
+def test_csv_of_one_column_keeps_nulls(spark, scratch, texts):
+    df = spark.createDataFrame([(s,) for s in texts], "s string")
+    assert write_csv(df, scratch) == len(texts)
+    assert sorted((r.s for r in read_csv_export(spark, scratch, df.schema).collect()), key=str) == sorted(texts, key=str)
+
+
+def test_csv_of_one_typed_column(spark, scratch):
+    days = [dt.datetime(2024, 5, 1, 10, 20, 30, 123456), None]
+    df = spark.createDataFrame([(d,) for d in days], "at timestamp")
+    write_csv(df, scratch)
+    back = read_csv_export(spark, scratch, df.schema)
+    assert back.schema == df.schema and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
 def test_csv_export_replaces_previous_and_writes_header_when_empty(spark, scratch):
     df = spark.createDataFrame([(1, "x")], "id bigint, s string")
     write_csv(df, f"{scratch}/t")
@@ -159,6 +175,51 @@ def test_fetch_retries_server_errors(spark, scratch):
     assert sorted(r.status for r in none.collect()) == [503, 503]
 
 
+class ExpiringFeed(MadeUpFeed):
+    """Made-up feed whose first token has expired, and which asks for a pause once per date."""
+
+    def __init__(self, marker_dir):
+        super().__init__()
+        self.marker_dir = marker_dir
+
+    def get_json(self, url, payload, headers, timeout):
+        if headers["Authorization"] != "JWT tok":
+            return 401, "{}"
+        marker = Path(self.marker_dir, payload["date"])
+        if not marker.exists():
+            marker.write_text("seen")
+            return 429, "{}"
+        return 200, "[]"
+
+
+def test_fetch_renews_an_expired_token(spark, scratch):
+    feed, url = ExpiringFeed(scratch), "https://feed.invalid/stores/{store_id}/data"
+    requests = spark.createDataFrame([(i, D1 if i % 2 else D2) for i in range(50)], "store_id bigint, request_date date")
+    renew = functools.partial(get_token, feed, "https://feed.invalid/auth", "user", "secret")
+    got = fetch_by_date(requests, feed, url, "old", partitions=2, backoff=0.01, renew=renew).collect()
+    assert len(got) == 50 and {r.status for r in got} == {200}
+    assert {r.status for r in fetch_by_date(requests, feed, url, "old", partitions=2).collect()} == {401}
+
+
+def test_landing_writes_few_files_and_reads_only_its_dates(spark, scratch):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    feed = spark.createDataFrame([(i, i // 3, days[i % 3], at(1), 200, body(i)) for i in range(600)], FEED).repartition(8)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        land_feed(feed, f"{scratch}/landed")
+        files = list(Path(scratch, "landed").rglob("*.json"))
+        assert len(files) <= 1.2 * len({f.parent for f in files})
+        # A file of another date that cannot be read does not matter to this run.
+        Path(scratch, "landed/request_date=2026-01-03/store_bucket=99").mkdir()
+        Path(scratch, "landed/request_date=2026-01-03/store_bucket=99/x.json.gz").write_text("damaged for the test")
+        land_feed(spark.createDataFrame([(900, 0, days[0], at(2), 200, body(7))], FEED), f"{scratch}/landed")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    first = spark.read.json(f"{scratch}/landed/request_date=2026-01-01")
+    assert first.count() == 200 and [r.product_id for r in first.where("store_id = 0").collect()] == [7]
+
+
 def test_auth_failure_raises_before_any_job():
     with pytest.raises(FeedAuthError):
         get_token(MadeUpFeed(auth_status=401), "https://feed.invalid/auth", "user", "secret")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentwise.plans.clean import current_rentals
 from rentwise.plans.feed import land_feed, read_landed
+from rentwise.sources.upsert import compact
 from rentwise.streaming.feed_stream import feed_fetches, maintain_landed_feed
 from rentwise.streaming.rental_stream import current_rentals_table, maintain_current_rentals, rental_changes
 from tests.util import bag, rows_of
@@ -44,6 +45,20 @@ def test_rental_stream_restarts_without_loss(spark, data_dir, scratch):
     assert got.count() == current_rentals(rental).count()
 
 
+def test_rental_stream_continues_on_a_compacted_table(spark, data_dir, scratch):
+    rental = spark.read.parquet(str(data_dir / "sf0.001" / "rental.parquet"))
+    write_parts(rental, f"{scratch}/parts", 4, seed=5)
+    files = sorted(p.name for p in Path(scratch, "parts").glob("*.parquet"))
+    for table, arrived in (("table", files[:2]), ("compacted", files[2:])):
+        move_parts(f"{scratch}/parts", f"{scratch}/source", arrived)
+        maintain_current_rentals(rental_changes(spark, f"{scratch}/source", files_per_batch=1), f"{scratch}/{table}",
+                                 f"{scratch}/checkpoint").awaitTermination()
+        if table == "table":
+            compact(spark, f"{scratch}/table", "rental_id", "last_update", f"{scratch}/compacted")
+            assert len(list(Path(scratch, "compacted").glob("generation=*"))) == 1
+    assert bag(rows_of(current_rentals_table(spark, f"{scratch}/compacted"))) == bag(rows_of(current_rentals(rental)))
+
+
 def test_feed_stream_matches_batch_landing(spark, data_dir, scratch):
     feed = spark.read.parquet(str(data_dir / "sf0.001" / "stock_feed.parquet"))
     write_parts(feed, f"{scratch}/parts", 5, seed=3)
