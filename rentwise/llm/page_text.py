@@ -2,7 +2,7 @@
 
 A subtree (an element with all it holds) that recurs on many pages of one host belongs to the site, not to the page.
 What varies from page to page but is still no article, such as a menu of related links, is known by its element or by
-the names in its class, id or role.
+the names in its class, id or role.  What holds the article always stays.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from rentwise.llm.common import written
 MIN_PAGES = 5  # pages of a host, with different main texts, on which a template's subtree must recur
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,13 +30,18 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 samp script small span strike strong style sub sup time tt u var wbr""".split())
 NO_ARTICLE = frozenset("""head script style template noscript nav footer aside form button select textarea iframe object
 svg canvas audio video dialog menu""".split())
-NO_ARTICLE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?
+# A name counts as a whole: "cookie-notice" and "comment-list" are no article, "has-sidebar" and "related-work" may hold one.
+NO_ARTICLE_NAMES = re.compile(r"""(?:(?:site|page|main|post)[\s_-]+)?
+(?:(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?
 |alert|comments?|respond|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|share|sharing|social|related
-|recommend\w*|subscribe|newsletter|login|signup|popup|modal|search|toolbar|pagination|pager)(?:$|[\s_-])""", re.X | re.I)
+|recommend\w*|subscribe|newsletter|login|signup|popup|modal|search|toolbar|pagination|pager)(?:[\s_-]+|$))+
+(?:area|bar|box|buttons?|form|icons|links|list|posts|widget)?""", re.X | re.I)
 # A template is cut out as a whole container; single paragraphs, headings and lists of an article stay, as many pages quote them.
 CONTAINERS = frozenset("div section nav header footer aside form figure center details ul ol dl table".split())
 TEXT_LISTS = frozenset("ul ol dl table figure".split())
 MAIN = ("article", "main")
+# Inside an article, ids of other elements are targets of links and named after what the text is about.
+NAMED_BY_ID = frozenset("div ul ol dl table figure center details".split())
 # An open element that the start of another one ends, and the element beyond which this does not reach.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -46,21 +51,58 @@ header hr main menu nav ol p pre section table ul""".split())
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "content", "node")
+    __slots__ = ("tag", "dropped", "main", "content", "node", "over")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.content, self.node = tag, [], None
         self.main = parent is not None and parent.main or tag in MAIN or 'role="main"' in attributes
-        names = " ".join(name.strip("\"'") for name in NAMES.findall(attributes)) if attributes else ""
         inside = parent is not None and parent.main
         self.dropped = (tag in NO_ARTICLE or tag == "header" and not inside or bool(attributes and HIDDEN.search(attributes))
-                        or tag not in ("html", "body", "main") and bool(names) and bool(NO_ARTICLE_NAMES.search(names)))
+                        or tag not in ("html", "body", "main") and bool(attributes) and _named_no_article(tag, attributes, inside))
+        # The dropped elements around this one, from the inside out, as nested pairs.
+        self.over = None if parent is None else (parent, parent.over) if parent.dropped else parent.over
+
+
+def _named_no_article(tag: str, attributes: str, inside: bool) -> bool:
+    for kind, value in NAMES.findall(attributes):
+        value, kind = value.strip("\"'"), kind.lower()
+        if kind == "id" and inside and tag not in NAMED_BY_ID:
+            continue
+        if any(map(NO_ARTICLE_NAMES.fullmatch, [value.strip()] if kind == "aria-label" else value.split())):
+            return True
+    return False
+
+
+def _keep_article(articles: list[_Element]) -> None:
+    """Keep all elements around the page's article: around <main>, or the longest <article> where all are in dropped ones.
+
+    An article in an aside, a footer or the like is a teaser and does not count.
+    """
+    def length(article):
+        return sum(len(part.strip()) for e in _walk(article) for part in e.content if isinstance(part, str))
+
+    def around(article):
+        over = article, article.over
+        while over:
+            yield over[0]
+            over = over[1]
+
+    shown = [article for article in articles if not article.dropped and article.over is None]
+    if len(shown) == len(articles):
+        return
+    kept = [article for article in articles if article.tag == "main"]
+    if not any(map(length, shown + kept)):
+        kept += sorted((article for article in articles if all(e.tag == "form" or e.tag not in NO_ARTICLE and e.tag != "header"
+                                                               for e in around(article))), key=length)[-1:]
+    for article in kept:
+        for element in around(article):
+            element.dropped = False
 
 
 def parse(html: str) -> _Element:
     """The page as a tree; ``content`` holds texts and elements in page order.  Unclosed elements end with their parent."""
     root = _Element("", "", None)
-    stack, at = [root], 0
+    stack, at, articles = [root], 0, []
 
     def close(tags, until=frozenset()):
         for depth in range(len(stack) - 1, 0, -1):
@@ -87,6 +129,8 @@ def parse(html: str) -> _Element:
         if tag in ENDS:
             close(*ENDS[tag])
         element = _Element(tag, attributes, stack[-1])
+        if tag in MAIN and not stack[-1].main:
+            articles.append(element)
         stack[-1].content.append(element)
         if tag in RAW_TEXT:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
@@ -95,14 +139,17 @@ def parse(html: str) -> _Element:
             stack.append(element)
     if at < len(html):
         stack[-1].content.append(unescape(html[at:]))
+    _keep_article(articles)
     return root
 
 
-def _walk(root: _Element):
-    """Elements in page order, without recursion."""
+def _walk(root: _Element, dropped: bool = True):
+    """Elements in page order, without recursion; with or without the dropped ones and what they hold."""
     stack = [root]
     while stack:
         element = stack.pop()
+        if element.dropped and not dropped:
+            continue
         yield element
         stack += [part for part in reversed(element.content) if isinstance(part, _Element)]
 
@@ -127,7 +174,7 @@ def containers(root: _Element) -> list[int]:
 
 def main_text(root: _Element, removed: frozenset[int] = frozenset()) -> str:
     """The article's blocks, each with single spaces, joined by one space; the whole page where nothing is marked as such."""
-    only_main = any(e.tag in MAIN and not e.dropped for e in _walk(root))
+    only_main = any(e.tag in MAIN for e in _walk(root, dropped=False))
     pieces, stack = [], [root]
     while stack:
         part = stack.pop()

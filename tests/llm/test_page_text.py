@@ -14,6 +14,15 @@ ARTICLE = "<article><h1>Title &amp; more</h1><p>One<br>two <b>th</b>ree\n\n four
     ("<article><p>unclosed <b>bold<p>next</b> one</article> after", "unclosed bold next one"),
     ("<p>1 < 2 and 3 > 2</p><p title=\"a > b\">x</p>", "1 < 2 and 3 > 2 x"),
     ("<article><b><div>block</div></b> tail</article>", "block tail"),
+    ("<div class='has-sidebar'><article>Text</article></div>", "Text"),
+    ("<div class='sidebar'><div id=menu><article>Text</article></div></div><div class=menu>x</div>", "Text"),
+    ("<form><div class=modal><main>Text</main></div></form><article>Teaser</article>", "Text Teaser"),
+    ("<article>Text</article><div class=related><article>A longer teaser</article></div>", "Text"),
+    ("<article class=social>Text</article>", "Text"),
+    ("<article>Text<article class=comment>No!</article></article><article class=promo>x</article>", "Text"),
+    ("<p>Page</p><aside><article>Teaser</article></aside>", "Page"),
+    ("<article><section id='social-history'>a</section><h2 id='related-work'>b</h2><h2 id=search>c</h2><div class='comment-list'>d</div></article>", "a b c"),
+    ("<article><section aria-label='Related work'>a</section><div class='post share-buttons'>b</div></article>", "a"),
 ])
 def test_main_text(html, text):
     assert main_text(parse(html)) == text
