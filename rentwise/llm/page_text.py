@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rentwise.llm.common import written
 
 MIN_PAGES = 5  # pages of a host, with different main texts, on which a template's subtree must recur
+QUOTED_SHARE = 0.5  # up to this share of a host's pages, a recurring paragraph, heading or list is a quotation
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -36,7 +37,7 @@ NO_ARTICLE_NAMES = re.compile(r"""(?:(?:site|page|main|post)[\s_-]+)?
 |alert|comments?|respond|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|share|sharing|social|related
 |recommend\w*|subscribe|newsletter|login|signup|popup|modal|search|toolbar|pagination|pager)(?:[\s_-]+|$))+
 (?:area|bar|box|buttons?|form|icons|links|list|posts|widget)?""", re.X | re.I)
-# A template is cut out as a whole container; single paragraphs, headings and lists of an article stay, as many pages quote them.
+# Containers are part of the template wherever they recur; paragraphs, headings and an article's lists may also be quoted.
 CONTAINERS = frozenset("div section nav header footer aside form figure center details ul ol dl table".split())
 TEXT_LISTS = frozenset("ul ol dl table figure".split())
 MAIN = ("article", "main")
@@ -51,10 +52,10 @@ header hr main menu nav ol p pre section table ul""".split())
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "content", "node", "over")
+    __slots__ = ("tag", "dropped", "main", "content", "node", "over", "key")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.content, self.node = tag, [], None
+        self.tag, self.content, self.node, self.key = tag, [], None, None
         self.main = parent is not None and parent.main or tag in MAIN or 'role="main"' in attributes
         inside = parent is not None and parent.main
         self.dropped = (tag in NO_ARTICLE or tag == "header" and not inside or bool(attributes and HIDDEN.search(attributes))
@@ -155,10 +156,20 @@ def _walk(root: _Element, dropped: bool = True):
 
 
 def name_subtrees(root: _Element) -> None:
-    """Give every element the hash of its tag and all that it holds, white space aside."""
+    """Give every element the hash of its tag and all that it holds, white space aside.
+
+    Those that can be cut out alone also get a ``key``: the hash as a number, odd if the element may be a quotation.  A
+    word marked within a line of text is no such element.
+    """
     for element in reversed(list(_walk(root))):
         parts = [part.node if isinstance(part, _Element) else " ".join(part.split()) for part in element.content]
         element.node = xxhash.xxh64_hexdigest("\n".join([element.tag, *filter(None, parts)]))
+        apart = element.tag in CONTAINERS and not any(isinstance(part, str) and part.strip() for part in element.content)
+        for part in element.content:
+            if isinstance(part, _Element) and (apart or part.tag not in INLINE) and any(
+                    not isinstance(inner, str) or inner.strip() for inner in part.content):
+                fixed = part.tag in CONTAINERS and not (part.main and part.tag in TEXT_LISTS)
+                part.key = _number(part.node) & ~1 | (not fixed)
 
 
 def _number(node: str) -> int:
@@ -166,10 +177,9 @@ def _number(node: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def containers(root: _Element) -> list[int]:
-    """Hashes of the containers that may belong to the site's template."""
-    return sorted({_number(e.node) for e in _walk(root) if e.tag in CONTAINERS and not (e.main and e.tag in TEXT_LISTS)
-                   and any(not isinstance(part, str) or part.strip() for part in e.content)})
+def subtree_keys(root: _Element) -> list[int]:
+    """Keys of all elements that may belong to the site's template, and 0 for the page itself."""
+    return sorted({0, *(e.key for e in _walk(root) if e.key is not None)})
 
 
 def main_text(root: _Element, removed: frozenset[int] = frozenset()) -> str:
@@ -180,7 +190,7 @@ def main_text(root: _Element, removed: frozenset[int] = frozenset()) -> str:
         part = stack.pop()
         if isinstance(part, tuple):
             pieces += part
-        elif part.dropped or removed and part.tag in CONTAINERS and _number(part.node) in removed:
+        elif part.dropped or part.key is not None and part.key in removed:
             pieces.append("" if part.tag in INLINE else " ")
         else:
             edge = () if part.tag in INLINE else (" ",)
@@ -196,7 +206,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     """Main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``, ``n_removed`` (template subtrees of its host on it).
 
     A null or empty page has an empty text.  Pages without a host in their URL form one host.  Copies of one page count
-    once, so an article that a host shows at several addresses is not taken for its template.
+    once, so an article that a host shows at several addresses is not taken for its template.  A paragraph that recurs is
+    removed if more than QUOTED_SHARE of the host's pages have it.
     """
     @F.arrow_udf("struct<main long, nodes array<long>>")
     def subtrees(values: pa.Array) -> pa.Array:
@@ -204,7 +215,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         for value in values:
             root = parse(value.as_py() or "")
             name_subtrees(root)
-            rows.append({"main": xxhash.xxh64_intdigest(main_text(root)) >> 1, "nodes": containers(root)})
+            rows.append({"main": xxhash.xxh64_intdigest(main_text(root)) >> 1, "nodes": subtree_keys(root)})
         return pa.array(rows, pa.struct([("main", pa.int64()), ("nodes", pa.list_(pa.int64()))]))
 
     @F.arrow_udf("string")
@@ -219,13 +230,18 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
 
     rows = pages.select(F.col(page_id).alias("page"), F.col(url).alias("address"), F.col(html).alias("source"))
     host = F.lower(F.coalesce(F.regexp_extract("address", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    nodes = written(rows.select("page", host.alias("host"), subtrees("source").alias("found"))
+    nodes = written(rows.select("page", F.xxhash64(host).alias("host"), subtrees("source").alias("found"))
                     .select("page", "host", "found.main", F.explode("found.nodes").alias("node")), "page-subtrees")
-    templates = written(nodes.groupBy("host", "node").agg(F.countDistinct("main").alias("pages"))
-                        .where(F.col("pages") >= min_pages).select("host", "node"), "page-templates")
+    recurring = written(nodes.groupBy("host", "node").agg(F.countDistinct("main").alias("pages"))
+                        .where(F.col("pages") >= min_pages), "page-recurring")
+    sizes = recurring.where("node = 0").select("host", F.col("pages").alias("all_pages"))
+    quotable = F.col("node").bitwiseAND(F.lit(1)) == 1
+    templates = written(recurring.where("node <> 0").join(sizes, "host")
+                        .where(~quotable | (F.col("pages") > QUOTED_SHARE * F.col("all_pages"))).select("host", "node"), "page-templates")
     of_page = written(nodes.join(templates, ["host", "node"]).groupBy("page").agg(F.collect_set("node").alias("removed")),
                       "page-removals")
     text = text_without("source", "removed")
-    return (rows.join(of_page, "page", "left").select("page", "address", text.alias("text"), F.size("removed").alias("n"))
+    # The removals grow with the pages, so the join is a shuffle at every size.
+    return (rows.join(of_page.hint("merge"), "page", "left").select("page", "address", text.alias("text"), F.size("removed").alias("n"))
             .select(F.col("page").alias("page_id"), F.col("address").alias("url"), "text",
                     F.char_length("text").cast("long").alias("n_chars"), F.greatest("n", F.lit(0)).alias("n_removed")))

@@ -53,5 +53,13 @@ def test_templates_of_a_host_are_removed(spark):
     assert found[41].text == "" and found[42].text == "text"
 
 
+def test_paragraphs_of_a_template_are_removed_and_quotations_stay(spark):
+    """Pages made up for the test: the notice stands in every article, the quotation in 6 of 20."""
+    rows = [(i, f"http://a.example/{i}", f"<article><h1>Title {i}</h1><p>Story {i} is <b>new</b></p>" + "<p>To be or not to be</p>" * (i < 6)
+             + "<p>All rights <b>reserved</b></p><ul><li>Print</ul></article>") for i in range(20)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} Story {i} is new" + " To be or not to be" * (i < 6) for i in range(20)}
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
