@@ -26,6 +26,9 @@ SPARE = 8  # further random directions that make the SVD accurate
 COSINE = 0.45
 COPIED = 0.6  # share of an item's telling words that a copy holds in their order
 PARAPHRASED = 0.4  # share that, along with the answer, gives a paraphrase away
+STRETCH_WORDS = 8  # words, at least, of a stretch that is looked for alone; it is half of a longer item
+STRETCH_TELLING = 3  # telling words that a text has to share with it, unless it has nearly all its words
+STRETCH_WHOLE = 0.8  # share of all its words that is enough with fewer telling ones
 ANSWER_WORDS = 8  # an item without an answer of its own is asked for its last words
 MAX_ITEMS = 100_000  # the benchmark's bound: it is held in every task
 
@@ -48,6 +51,15 @@ def common_subsequence(needle: list, hay: list) -> int:
     return len(needle) - row.bit_count()
 
 
+def stretches(words: list[int]) -> list[list[int]]:
+    """Overlapping halves of an item, none shorter than STRETCH_WORDS; none for an item as short as that."""
+    size = max(STRETCH_WORDS, (len(words) + 1) // 2)
+    if size >= len(words):
+        return []
+    starts = {*range(0, len(words) - size, max(1, size // 4)), len(words) - size}
+    return [words[start:start + size] for start in sorted(starts)]
+
+
 def _few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The batches in parts of few rows, which bounds what numpy holds at once."""
     for batch in batches:
@@ -155,7 +167,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     """Documents holding a copy or a paraphrase of a benchmark item, one row per document and item.
 
     Returns ``doc_id``, ``item_id``, ``cosine`` (in the latent space), ``shared`` (share of the item's telling words
-    that the passage has in their order) and ``has_answer``.  ``answer`` names a benchmark column; without it, or where it is
+    that the passage has in their order) and ``has_answer``.  A quoted or reworded half of an item counts as well.  ``answer`` names a benchmark column; without it, or where it is
     null, an item's last words stand for its answer.  Texts or items without words match nothing; those without an id
     are searched like any other and reported with a null.  The benchmark is a
     fixed list of at most MAX_ITEMS items, which does not grow with the corpus.
@@ -189,24 +201,42 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
         norms = np.linalg.norm(matrix, axis=1, keepdims=True)
         return matrix / np.where(norms > 0, norms, 1)
 
-    # Long items are searched by pieces no longer than a passage.
-    needles = [[int(t) for t in telling[words] if t >= 0] for _, words, _ in items]
-    pieces = [(n, telling[words[at:at + 2 * CHUNK_WORDS]]) for n, (_, words, _) in enumerate(items)
-              for at in range(0, len(words), 2 * CHUNK_WORDS)]
+    def only_telling(words):
+        return [int(t) for t in telling[words] if t >= 0]
+
+    needles = [only_telling(words) for _, words, _ in items]
+    halves = [[(half, rare) for half in stretches(words) if (rare := only_telling(half))] for _, words, _ in items]
+    # Long items are searched by pieces no longer than a passage, and all by shorter ones, as a passage may hold half an item.
+    pieces = [(n, telling[words[at:at + size]]) for n, (_, words, _) in enumerate(items)
+              for size in {2 * CHUNK_WORDS, min(CHUNK_WORDS, (len(words) + 1) // 2)} for at in range(0, len(words), size)]
     targets = unit(np.array([space[terms[terms >= 0]].sum(axis=0) for _, terms in pieces]))
     piece_item = np.array([n for n, _ in pieces])
 
+    def holds(part, half, rare):
+        """Whether half an item stands in one place of a text: its telling words, and all its words, as common ones say little."""
+        for start in range(0, len(part), max(1, len(half) // 2)):
+            place = part[start:start + len(half) * 3 // 2]
+            shared = common_subsequence(rare, only_telling(place))
+            needed = COPIED if shared >= STRETCH_TELLING else STRETCH_WHOLE
+            if shared >= COPIED * len(rare) and common_subsequence(half, place.tolist()) >= needed * len(half):
+                return True
+        return False
+
     def confirmed(ids, number, item):
         """Share of the item's telling words around a passage, and whether its answer is there, if that is a match."""
         _, words, solution = items[item]
         reach = max(CHUNK_WORDS, len(words))  # what lies around the passage may hold the rest of the item
         part = ids[max(0, number * CHUNK_WORDS - reach):(number + 2) * CHUNK_WORDS + reach]
         terms = telling[part]
-        share = common_subsequence(needles[item], terms[terms >= 0].tolist()) / len(needles[item])
-        if share < PARAPHRASED:
+        hay = terms[terms >= 0].tolist()
+        common = common_subsequence(needles[item], hay)
+        share = common / len(needles[item])
+        # No half has more in common with the text than the whole item.
+        quoted = share >= COPIED or any(common >= COPIED * len(rare) and holds(part, half, rare) for half, rare in halves[item])
+        if not quoted and share < PARAPHRASED:
             return None
         answered = common_subsequence(solution, part.tolist()) >= 0.8 * len(solution)
-        return (share, answered) if share >= COPIED or answered else None
+        return (share, answered) if quoted or answered else None
 
     def search(batches):
         for batch in _few(batches):

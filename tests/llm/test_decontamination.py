@@ -46,6 +46,27 @@ def test_copies_and_paraphrases_are_found(spark):
     assert all((i, i) in found for i, _ in items)
 
 
+def test_quoted_halves_and_changed_ends_are_found(spark):
+    """Texts made up for the test: of every item, one document quotes a half, and one rewords a quarter and all last words."""
+    rng = random.Random(7)
+    words = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))) for _ in range(3000)]
+
+    def some(n):
+        return [rng.choice(words) for _ in range(n)]
+
+    items = [(i, some(rng.randint(30, 130))) for i in range(30)]
+    rows, expected = [(i, " ".join(some(rng.randint(1, 400)))) for i in range(1000, 1400)], set()
+    for i, item in items:
+        half = item[:len(item) // 2] if i % 2 else item[len(item) // 2:]
+        reworded = [w if k % 4 and k < len(item) - 8 else rng.choice(words) for k, w in enumerate(item)]
+        for doc, text in ((i, half), (100 + i, reworded)):
+            rows.append((doc, " ".join(some(rng.randint(0, 300)) + text + some(rng.randint(0, 300)))))
+            expected.add((doc, i))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found <= expected and len(found) >= 0.95 * len(expected), (sorted(expected - found), sorted(found - expected))
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     one = spark.createDataFrame([(1, "what is the answer to this question")], "item_id long, text string")
