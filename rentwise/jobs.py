@@ -9,11 +9,14 @@ folder named by ``spark.checkpoint.dir`` unless given an ``out`` folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentwise.plans import catalog, clean, customers, feed, popularity, rentals, revenue, segments
+from rentwise.plans import (
+    catalog, clean, customers, facts, feed, history, loyalty, popularity, rentals, revenue, segments, stockouts,
+)
 from rentwise.session import shared_dir
 from rentwise.sources.tables import RentalTables
 
@@ -432,3 +435,69 @@ def extract_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     from rentwise.plans.quality import extract_quality_checks as checks
     t = RentalTables(spark, root)
     return checks(t.rental, t.payment, t.inventory, t.film, t.film_category, t.film_actor)
+
+
+# Stock ---------------------------------------------------------------------------
+
+def film_stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which every copy of a film in a store was out on rental."""
+    t = RentalTables(spark, root)
+    return stockouts.film_stockout_periods(_current(t), t.inventory)
+
+
+def stockout_transfer_options(spark: SparkSession, root: str) -> DataFrame:
+    """For each period out of stock, the other stores that had idle copies all through it."""
+    t = RentalTables(spark, root)
+    return stockouts.stockout_transfer_options(_current(t), t.inventory)
+
+
+def stock_feed_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """What the feed reported per store and date, against what rentals and copies show."""
+    t = RentalTables(spark, root)
+    return stockouts.stock_feed_accuracy(t.stock_feed, _current(t), t.inventory)
+
+
+def feed_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Stores and dates for which the feed still has to be fetched."""
+    t = RentalTables(spark, root)
+    return feed.feed_backfill_plan(t.stock_feed, t.inventory)
+
+
+# History, facts and customers over time --------------------------------------------
+
+def rental_version_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the written history of all rental versions up to date with the change extract."""
+    return history.update_history(RentalTables(spark, root).rental, out or default_out(spark, "rental_version_history", root))
+
+
+CHANGES_SINCE, CHANGES_UNTIL = "2021-10-15 14:30", "2022-10-20 14:30"
+
+
+def rental_changes_between(spark: SparkSession, root: str, since: str = CHANGES_SINCE, until: str = CHANGES_UNTIL) -> DataFrame:
+    """Rentals added or changed between two moments (ISO texts, UTC), with the columns that changed."""
+    moments = (dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc) for text in (since, until))
+    return history.rental_changes_between(RentalTables(spark, root).rental, *moments)
+
+
+def rental_fact_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one clean row per rental with film, store, city and money paid; payments without a known rental go apart."""
+    t = RentalTables(spark, root)
+    return facts.load_rental_facts(_current(t), t.payment, t.inventory, t.film_category, t.renter, t.address,
+                                   out or default_out(spark, "rental_fact_load", root))
+
+
+def unlinked_payment_match(spark: SparkSession, root: str) -> DataFrame:
+    """For each payment without a known rental, the rental it most likely belongs to."""
+    t = RentalTables(spark, root)
+    return facts.unlinked_payment_match(t.payment, _current(t))
+
+
+def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers keep renting in the months after their first rental."""
+    return loyalty.renter_cohort_retention(_current(RentalTables(spark, root)))
+
+
+def films_rented_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each film, the ten films most often rented by the same customers."""
+    t = RentalTables(spark, root)
+    return loyalty.films_rented_together(_current(t), t.inventory)

@@ -26,11 +26,14 @@ GENERATION = "generation"
 KEY_RANGE = "key_range"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` as stored, or None if no rows were ever written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:  # no rows were ever written
+            return None
+        raise
 
 
 def read_latest(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
@@ -57,7 +60,7 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str,
     if range_width:
         incoming = incoming.withColumn(KEY_RANGE, F.floor(F.col(key) / F.lit(range_width)).cast("bigint"))
         partitions = [KEY_RANGE, GENERATION]
-    existing = _read(spark, path)
+    existing = read_table(spark, path)
     if existing is not None:
         if range_width and KEY_RANGE in existing.columns:
             low, high = updates.agg(F.min(key), F.max(key)).first()
@@ -72,7 +75,7 @@ def upsert_latest(updates: DataFrame, path: str, key: str, version: str,
         incoming = incoming.hint("rebalance", KEY_RANGE)
     (incoming.withColumn(GENERATION, F.lit(generation))
              .write.mode("append").partitionBy(*partitions).parquet(path))
-    if _read(spark, path) is None:  # nothing was ever written: no rows came in
+    if read_table(spark, path) is None:  # nothing was ever written: no rows came in
         return updates.limit(0)
     return read_latest(spark, path, key, version).select(*updates.columns)
 

@@ -51,3 +51,20 @@ def test_empty_extract_and_second_checkpoint(spark, scratch):
         spark.createDataFrame(rows, RENTAL_SCHEMA).write.parquet(f"{scratch}/in{run}")
         maintain_current_rentals(rental_changes(spark, f"{scratch}/in{run}"), f"{scratch}/table", f"{scratch}/checkpoint{run}").awaitTermination()
     assert current_rentals_table(spark, f"{scratch}/table").count() == 200
+
+
+def test_repeated_keys_beside_elements_of_any_kind(spark):
+    """Made-up bodies; a session's default refuses repeated keys, which must not decide whether a body counts."""
+    bodies = ['[1,{"product_id":1,"product_id":2}]', '["{\\"product_id\\":5}", {"product_id":1,"product_id":"3"}, null, [{"product_id":4}]]',
+              '[{"a":1,"a":"x,","b":["s"]},"t\\",",true]', '[{"a":1,"a":2}] 1', '{"a":1,"a":2}', '[{"a":1,"a":2},]']
+    fetches = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id long, status int, body string")
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    for allowed in ("false", "true"):
+        spark.conf.set(setting, allowed)
+        try:
+            rows = feed_records_decode(fetches).collect()
+        finally:
+            spark.conf.set(setting, before)
+        assert sorted((r.fetch_id, r.position, r.product_id) for r in rows) == [
+            (0, 0, None), (0, 1, 2), (1, 0, None), (1, 1, 3), (1, 2, None), (1, 3, None), (2, 0, None), (2, 1, None), (2, 2, None)]
