@@ -21,6 +21,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # digit, so a text may be cut at these places without changing a token.
 SAFE_BOUNDARY = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=\p{L})(?=[\p{P}0-9])")
 
+# The split pattern steps back through a run of white space character by character, which overflows the stack on very
+# long ones.  They are encoded apart, as the one match they are.
+LONG_SPACE = regex.compile(r"\p{White_Space}{4096,}")
+
 # Texts are encoded in pieces of about this many characters, which bounds the memory of one call.
 PIECE_CHARS = 1 << 18
 
@@ -31,11 +35,11 @@ def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) ->
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content, without special tokens."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("local", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -47,17 +51,29 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     return [text[start:end] for start, end in zip(cuts, [*cuts[1:], len(text)])]
 
 
+def token_ids(text: str, ranks: bytes) -> np.ndarray:
+    """Token ids of a whole text, however long it or its runs of white space are."""
+    found, start = [np.zeros(0, np.uint32)], 0
+
+    def add(tokenizer: tiktoken.Encoding, parts: list[str]) -> None:
+        found.extend(tokenizer.encode_to_numpy(part, disallowed_special=()) for part in parts)
+
+    for run in LONG_SPACE.finditer(text):
+        add(encoding(ranks), pieces(text[start:run.start()]))
+        # The last character of a run belongs to what follows it, if anything does.
+        start = run.end() - (run.end() < len(text))
+        add(encoding(ranks, r"\s+"), [text[run.start():start]])
+    add(encoding(ranks), pieces(text[start:]))
+    return np.concatenate(found)
+
+
 def encode(text: Column | str, ranks: bytes) -> Column:
     """Token ids (array of int) of a text column; a null or empty text has no ids."""
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        tokenizer = encoding(ranks)
-        ids, ends = [np.zeros(0, np.uint32)], [0]
-        for value in texts:
-            found = [tokenizer.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(value.as_py() or "")]
-            ids += found
-            ends.append(ends[-1] + sum(map(len, found)))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+        ids = [token_ids(value.as_py() or "", ranks) for value in texts]
+        ends = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)))
 
     # Uses of the ids share one evaluation, as Spark does not repeat a column that it holds for non-deterministic.
     return encode_texts.asNondeterministic()(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import byte_bpe, decontamination, embedding_dedup, entropy_difference, page_text, personal_data, quality_model, repeated_passages, simhash, warc_zstd
+from rentwise.llm import byte_bpe, decontamination, embedding_dedup, entropy_difference, packing, page_text, personal_data, quality_model, repeated_passages, simhash, warc_zstd
 from rentwise.session import job_dir
 
 SIMHASH_SHINGLE_WORDS = 3
@@ -91,3 +91,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and a digest of what is left."""
     left = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tokens of every document go where in training sequences, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"), byte_bpe.rank_file(), {"<|endoftext|>": 50256})
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -5,7 +5,7 @@ import struct
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rentwise.llm.byte_bpe import decode, encode, encoding, ids_sha256, pieces, rank_file
+from rentwise.llm.byte_bpe import decode, encode, encoding, ids_sha256, pieces, rank_file, token_ids
 
 ODD = [None, "", " ", "don't  stop\n\n now 12,345.67", "naïve 北京2024。 🙂" * 50, "   x", "a" * 5000, " " * 3000 + "x"]
 
@@ -41,3 +41,13 @@ def test_single_bytes_decode(spark):
     ids = encoding(ranks).encode_ordinary("🙂")[:1]
     row = spark.createDataFrame([(ids,), (None,)], "ids array<int>").select(decode("ids", ranks).alias("b")).collect()
     assert bytes(row[0].b) == encoding(ranks).decode_bytes(ids) and bytes(row[1].b) == b""
+
+
+def test_long_runs_of_white_space():
+    """Short enough ones equal the tokenizer's own ids; one of 5 million characters decodes to its text."""
+    ranks = rank_file()
+    for text in (" " * 5000 + "x", "a" + " \n" * 5000 + "x\n" + "\n" * 6000 + "1", "ab" + " " * 4096, "\u2003" * 5000 + "é " + "\t" * 4095 + ".", " " * 4097):
+        assert token_ids(text, ranks).tolist() == encoding(ranks).encode_ordinary(text)
+    text = "a" + " " * 5_000_000 + "x"
+    ids = token_ids(text, ranks).tolist()
+    assert encoding(ranks).decode(ids) == text and ids[-2:] == encoding(ranks).encode_ordinary("  x")[-2:]
