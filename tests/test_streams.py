@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from rentwise.plans.clean import current_rentals
 from rentwise.plans.feed import land_feed, read_landed
+from rentwise.plans.revenue import category_revenue
 from rentwise.sources.upsert import compact
+from rentwise.streaming.category_revenue_stream import category_revenue_table, maintain_category_revenue
 from rentwise.streaming.feed_stream import feed_fetches, maintain_landed_feed
 from rentwise.streaming.rental_stream import current_rentals_table, maintain_current_rentals, rental_changes
+from rentwise.streaming.overdue_stream import maintain_overdue_alerts, overdue_alerts
+from tests.tiny_tables import tiny_tables, ts
 from tests.util import bag, rows_of
 
 
@@ -71,3 +75,45 @@ def test_feed_stream_matches_batch_landing(spark, data_dir, scratch):
         move_parts(f"{scratch}/parts", f"{scratch}/source", rest)
     land_feed(feed, f"{scratch}/batch")
     assert bag(rows_of(read_landed(spark, f"{scratch}/landed"))) == bag(rows_of(read_landed(spark, f"{scratch}/batch")))
+
+
+def test_category_totals_follow_every_batch(spark, scratch):
+    """Payments come before their rentals, a newer version moves a rental to another copy, and the stream restarts each time."""
+    t = tiny_tables(spark)
+    payments = [t["payment"].where(c) for c in ("payment_id < 4", "payment_id < 2", "payment_id > 3")]
+    moved = spark.createDataFrame([(1, ts("2024-01-01 10:00"), 1, 1, None, 1, ts("2024-02-01 00:00"))], t["rental"].schema)
+    rentals = [t["rental"].where("rental_id = 3"), t["rental"].where("rental_id != 3"), moved]
+    for i, (paid, rented) in enumerate(zip(payments, rentals)):
+        paid.coalesce(1).write.mode("append").parquet(f"{scratch}/payment")
+        rented.coalesce(1).write.mode("append").parquet(f"{scratch}/rental")
+        sources = [spark.readStream.schema(df.schema).parquet(f"{scratch}/{name}") for name, df in (("payment", paid), ("rental", rented))]
+        maintain_category_revenue(*sources, t["inventory"], t["film_category"], f"{scratch}/totals").awaitTermination()
+        got = category_revenue_table(spark, f"{scratch}/totals", t["category"])
+        so_far = [spark.read.parquet(f"{scratch}/{name}") for name in ("payment", "rental")]
+        expected = category_revenue(so_far[0], current_rentals(so_far[1]), t["inventory"], t["film_category"], t["category"])
+        assert bag(rows_of(got)) == bag(rows_of(expected)) and got.count() == (0, 2, 2)[i]
+
+
+def test_alerts_are_raised_once_and_withdrawn(spark, scratch):
+    """Copies 1 and 2 hold a film that is due after 3 days, copy 9 is unknown.  Every batch is a run of its own."""
+    t = tiny_tables(spark)
+    film = t["film"].withColumn("rental_duration", F.lit(3))
+
+    def version(rental, day, back=None, copy=1):
+        return rental, ts("2024-01-01 00:00"), copy, 7, back and ts(f"2024-01-{back} 00:00"), 1, ts(f"2024-01-{day} 00:00")
+
+    batches = [
+        ([version(1, "01"), version(2, "01", copy=2), version(3, "01", copy=9)], []),
+        ([version(3, "04", copy=9)], []),                                              # due now, but not past it
+        ([version(3, "05", copy=9)], [(1, "raised"), (2, "raised")]),                  # time alone makes them overdue
+        ([version(1, "06", back="03"), version(2, "07", back="06", copy=2)], [(1, "withdrawn"), (2, "changed")]),
+        ([version(1, "02"), version(2, "01", copy=2), version(4, "02", back="09")], [(4, "raised")]),  # late and repeated rows
+    ]
+    for number, (rows, expected) in enumerate(batches):
+        spark.createDataFrame(rows, t["rental"].schema).coalesce(1).write.mode("append").parquet(f"{scratch}/rental")
+        maintain_overdue_alerts(rental_changes(spark, f"{scratch}/rental"), t["inventory"], film, f"{scratch}/alerts").awaitTermination()
+        events = Path(scratch, "alerts", "events")
+        seen = spark.read.parquet(str(events)).where(F.col("generation") == number).collect() if events.exists() and any(events.glob("gen*")) else []
+        assert sorted((r.rental_id, r.action) for r in seen) == expected, number
+    assert sorted((r.rental_id, str(r.return_date)[:10]) for r in overdue_alerts(spark, f"{scratch}/alerts").collect()) == [
+        (2, "2024-01-06"), (4, "2024-01-09")]
