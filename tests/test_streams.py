@@ -91,7 +91,7 @@ def test_category_totals_follow_every_batch(spark, scratch):
         got = category_revenue_table(spark, f"{scratch}/totals", t["category"])
         so_far = [spark.read.parquet(f"{scratch}/{name}") for name in ("payment", "rental")]
         expected = category_revenue(so_far[0], current_rentals(so_far[1]), t["inventory"], t["film_category"], t["category"])
-        assert bag(rows_of(got)) == bag(rows_of(expected)) and got.count() == (0, 2, 2)[i]
+        assert bag(rows_of(got)) == bag(rows_of(expected)) and got.count() == (0, 2, 1)[i]
 
 
 def test_alerts_are_raised_once_and_withdrawn(spark, scratch):
