@@ -241,8 +241,11 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
                          F.array_join(F.transform(F.sort_array(F.collect_list("part")), lambda part: part.audit), "").alias("audit")))
     left = solved.select("conv_id", "block", F.posexplode("turns").alias("place", "turn")).select("conv_id", "block", "place", "turn.*")
     found = texts.select("key", F.col("role").alias("old_role"), "text").dropDuplicates(["key"])
-    repaired = left.join(found, "key", "left").select("conv_id", "block", "place", F.coalesce("role", "old_role").alias("role"),
-                                                      F.coalesce("text", F.lit("")).alias("text"))
+    # Inserted turns have no text to look up; they would all meet in one task.
+    kept = left.where("key IS NOT NULL").join(found, "key").withColumn("role", F.coalesce("role", "old_role"))
+    inserted = left.where("key IS NULL").withColumn("text", F.lit(""))
+    columns = ["conv_id", "block", "place", "role", "text"]
+    repaired = kept.select(*columns).unionByName(inserted.select(*columns))
     return audits, repaired
 
 
