@@ -8,8 +8,10 @@ in that space are candidates; the longest common subsequence of words and a look
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ PARAPHRASED = 0.4  # share that, along with the answer, gives a paraphrase away
 STRETCH_WORDS = 8  # words, at least, of a stretch that is looked for alone; it is half of a longer item
 STRETCH_TELLING = 3  # telling words that a text has to share with it, unless it has nearly all its words
 STRETCH_WHOLE = 0.8  # share of all its words that is enough with fewer telling ones
+BLOCK = 4096  # passages, and pieces of items, compared at a time
 ANSWER_WORDS = 8  # an item without an answer of its own is asked for its last words
 MAX_ITEMS = 100_000  # the benchmark's bound: it is held in every task
 
@@ -112,6 +115,21 @@ class _Passages:
         return _sums(weighted, self.terms, np.cumsum(self.sizes))
 
 
+def _by_passage(vectors: np.ndarray, targets: np.ndarray, piece_item: np.ndarray) -> Iterator[tuple[int, list[tuple[int, float]]]]:
+    """For each passage close to an item, these items, each once with its greatest cosine; compares blocks of both sides."""
+    found = []
+    for start in range(0, len(targets), BLOCK):
+        closeness = vectors @ targets[start:start + BLOCK].T
+        passage, piece = np.nonzero(closeness >= COSINE)
+        found.append((passage, piece_item[start + piece], closeness[passage, piece]))
+    passage, item, cosine = map(np.concatenate, zip(*found))
+    order = np.lexsort((cosine, item, passage))
+    passage, item, cosine = passage[order], item[order], cosine[order]
+    last = np.flatnonzero((np.diff(passage, append=-1) != 0) | (np.diff(item, append=-1) != 0))
+    for number, rows in groupby(zip(passage[last].tolist(), item[last].tolist(), cosine[last].tolist()), itemgetter(0)):
+        yield number, [row[1:] for row in rows]
+
+
 def _chunk_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """In how many passages each word occurs, and under term -1 the number of passages."""
     total, passages = np.zeros(words, np.int64), 0
@@ -202,7 +220,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
         return matrix / np.where(norms > 0, norms, 1)
 
     def only_telling(words):
-        return [int(t) for t in telling[words] if t >= 0]
+        terms = telling[words]
+        return terms[terms >= 0].tolist()
 
     needles = [only_telling(words) for _, words, _ in items]
     halves = [[(half, rare) for half in stretches(words) if (rare := only_telling(half))] for _, words, _ in items]
@@ -212,27 +231,35 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     targets = unit(np.array([space[terms[terms >= 0]].sum(axis=0) for _, terms in pieces]))
     piece_item = np.array([n for n, _ in pieces])
 
-    def holds(part, half, rare):
+    # Telling words that a text has to share with an item, in any order, to match it in one way or another.
+    needed = [min(PARAPHRASED * len(needle), *(COPIED * len(rare) for _, rare in parts)) if parts else PARAPHRASED * len(needle)
+              for needle, parts in zip(needles, halves)]
+    reaches = [max(CHUNK_WORDS, len(words)) for _, words, _ in items]  # what lies around a passage may hold the rest of an item
+
+    def around(ids, number, reach):
+        return ids[max(0, number * CHUNK_WORDS - reach):(number + 2) * CHUNK_WORDS + reach]
+
+    def holds(part, terms, half, rare):
         """Whether half an item stands in one place of a text: its telling words, and all its words, as common ones say little."""
+        wanted, size = set(rare), len(half) * 3 // 2
+        marks = [place for place, term in enumerate(terms) if term in wanted]
         for start in range(0, len(part), max(1, len(half) // 2)):
-            place = part[start:start + len(half) * 3 // 2]
-            shared = common_subsequence(rare, only_telling(place))
+            if bisect_left(marks, start + size) - bisect_left(marks, start) < COPIED * len(rare):
+                continue
+            shared = common_subsequence(rare, terms[start:start + size])
             needed = COPIED if shared >= STRETCH_TELLING else STRETCH_WHOLE
-            if shared >= COPIED * len(rare) and common_subsequence(half, place.tolist()) >= needed * len(half):
+            if shared >= COPIED * len(rare) and common_subsequence(half, part[start:start + size].tolist()) >= needed * len(half):
                 return True
         return False
 
     def confirmed(ids, number, item):
         """Share of the item's telling words around a passage, and whether its answer is there, if that is a match."""
-        _, words, solution = items[item]
-        reach = max(CHUNK_WORDS, len(words))  # what lies around the passage may hold the rest of the item
-        part = ids[max(0, number * CHUNK_WORDS - reach):(number + 2) * CHUNK_WORDS + reach]
-        terms = telling[part]
-        hay = terms[terms >= 0].tolist()
-        common = common_subsequence(needles[item], hay)
+        solution, part = items[item][2], around(ids, number, reaches[item])
+        terms = telling[part].tolist()
+        common = common_subsequence(needles[item], [term for term in terms if term >= 0])
         share = common / len(needles[item])
         # No half has more in common with the text than the whole item.
-        quoted = share >= COPIED or any(common >= COPIED * len(rare) and holds(part, half, rare) for half, rare in halves[item])
+        quoted = share >= COPIED or any(common >= COPIED * len(rare) and holds(part, terms, half, rare) for half, rare in halves[item])
         if not quoted and share < PARAPHRASED:
             return None
         answered = common_subsequence(solution, part.tolist()) >= 0.8 * len(solution)
@@ -244,13 +271,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
             offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
             found, best = _Passages(lists, telling), {}
             vectors = unit(found.times(space))
-            for start in range(0, len(vectors), 4096):
-                closeness = vectors[start:start + 4096] @ targets.T
-                for passage, piece in zip(*(places.tolist() for places in np.nonzero(closeness >= COSINE))):
-                    row, item = int(found.row[start + passage]), int(piece_item[piece])
-                    match = confirmed(values[offsets[row]:offsets[row + 1]], int(found.number[start + passage]), item)
-                    if match:
-                        best[row, item] = max(best.get((row, item), (0.0,)), (match[0], float(closeness[passage, piece]), match[1]))
+            for start in range(0, len(vectors), BLOCK):
+                for passage, close in _by_passage(vectors[start:start + BLOCK], targets, piece_item):
+                    row, number = int(found.row[start + passage]), int(found.number[start + passage])
+                    ids = values[offsets[row]:offsets[row + 1]]
+                    near = set(only_telling(around(ids, number, max(reaches[item] for item, _ in close))))
+                    for item, cosine in close:
+                        # The order of words can only lower what they have in common.
+                        if sum(map(near.__contains__, needles[item])) >= needed[item] and (match := confirmed(ids, number, item)):
+                            best[row, item] = max(best.get((row, item), (0.0,)), (match[0], cosine, match[1]))
             rows = [(docs[row].as_py(), items[item][0], cosine, share, answered) for (row, item), (share, cosine, answered) in best.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
