@@ -8,6 +8,8 @@ the names in its class, id or role.  What holds the article always stays.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 from rentwise.llm.common import written
 
 MIN_PAGES = 5  # pages of a host, with different main texts, on which a template's subtree must recur
-QUOTED_SHARE = 0.5  # up to this share of a host's pages, a recurring paragraph, heading or list is a quotation
+QUOTED_SHARE = 0.5  # up to this share of a host's pages, what recurs in articles or as a paragraph, heading or list is a quotation
+TEMPLATE_SHARE = 0.05  # share of a host's pages that has to be exceeded by a container outside articles
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S)
+# A quote only opens a value right after an equals sign; elsewhere it is an ordinary character.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>|<[!?/][^>]*>""", re.S)
+CUT_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")  # a tag with a quote that nothing ends
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -37,9 +42,14 @@ NO_ARTICLE_NAMES = re.compile(r"""(?:(?:site|page|main|post)[\s_-]+)?
 |alert|comments?|respond|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|share|sharing|social|related
 |recommend\w*|subscribe|newsletter|login|signup|popup|modal|search|toolbar|pagination|pager)(?:[\s_-]+|$))+
 (?:area|bar|box|buttons?|form|icons|links|list|posts|widget)?""", re.X | re.I)
-# Containers are part of the template wherever they recur; paragraphs, headings and an article's lists may also be quoted.
+# So does one whose main word is clear, whatever stands before it: "user-comments", "ad-slot", but not "has-sidebar".
+HOLDERS = "area bar block bottom box container content form inner item items list outer panel section slot top unit widget wrap wrapper".split()
+CLEAR_WORD = re.compile(rf"""(?:ads?|advert\w*|adsense|sponsor\w*|cookies?|gdpr|banners?|comments?|disqus|sidebar|menu|nav|navbar|navigation
+|breadcrumbs?|masthead|footer|newsletter|toolbar|pagination|pager|popup|modal)(?:{'|'.join(HOLDERS)})?""", re.X)
+NAME_WORD = re.compile(r"[A-Z]?[^\s_A-Z-]+|[A-Z]+")
+MENTIONS = frozenset("has with without no hide show".split())
+# Outside articles, containers that recur are part of the template; anything else may also be quoted.
 CONTAINERS = frozenset("div section nav header footer aside form figure center details ul ol dl table".split())
-TEXT_LISTS = frozenset("ul ol dl table figure".split())
 MAIN = ("article", "main")
 # Inside an article, ids of other elements are targets of links and named after what the text is about.
 NAMED_BY_ID = frozenset("div ul ol dl table figure center details".split())
@@ -51,13 +61,17 @@ CLOSES_P = frozenset("""address article aside blockquote center details div dl f
 header hr main menu nav ol p pre section table ul""".split())
 
 
+HOLDS_P = frozenset("td th table button object".split())  # a paragraph around one of these stays open
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "content", "node", "over", "key")
+    __slots__ = ("tag", "dropped", "main", "content", "node", "over", "key", "in_p")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.content, self.node, self.key = tag, [], None, None
         self.main = parent is not None and parent.main or tag in MAIN or 'role="main"' in attributes
         inside = parent is not None and parent.main
+        self.in_p = tag == "p" or parent is not None and parent.in_p and tag not in HOLDS_P
         self.dropped = (tag in NO_ARTICLE or tag == "header" and not inside or bool(attributes and HIDDEN.search(attributes))
                         or tag not in ("html", "body", "main") and bool(attributes) and _named_no_article(tag, attributes, inside))
         # The dropped elements around this one, from the inside out, as nested pairs.
@@ -69,11 +83,21 @@ def _named_no_article(tag: str, attributes: str, inside: bool) -> bool:
         value, kind = value.strip("\"'"), kind.lower()
         if kind == "id" and inside and tag not in NAMED_BY_ID:
             continue
-        if any(map(NO_ARTICLE_NAMES.fullmatch, [value.strip()] if kind == "aria-label" else value.split())):
+        if NO_ARTICLE_NAMES.fullmatch(value.strip()) if kind == "aria-label" else any(map(_is_no_article, value.split())):
             return True
     return False
 
 
+@lru_cache(maxsize=100_000)
+def _is_no_article(name: str) -> bool:
+    if NO_ARTICLE_NAMES.fullmatch(name):
+        return True
+    words = NAME_WORD.findall(name.lower() if name.isupper() else name)
+    while len(words) > 1 and words[-1].lower() in HOLDERS:
+        words.pop()
+    return bool(words) and words[0].lower() not in MENTIONS and bool(CLEAR_WORD.fullmatch(words[-1].lower()))
+
+
 def _keep_article(articles: list[_Element]) -> None:
     """Keep all elements around the page's article: around <main>, or the longest <article> where all are in dropped ones.
 
@@ -103,30 +127,41 @@ def _keep_article(articles: list[_Element]) -> None:
 def parse(html: str) -> _Element:
     """The page as a tree; ``content`` holds texts and elements in page order.  Unclosed elements end with their parent."""
     root = _Element("", "", None)
-    stack, at, articles = [root], 0, []
+    stack, articles, open_tags = [root], [], Counter()
 
     def close(tags, until=frozenset()):
+        """End the innermost open element of ``tags``, unless one of ``until`` (None: any block) lies further in."""
+        if not any(open_tags[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
+            tag = stack[depth].tag
+            if tag in tags:
+                open_tags.subtract(element.tag for element in stack[depth:])
                 del stack[depth:]
                 return
-            if stack[depth].tag in until:
+            if tag not in INLINE if until is None else tag in until:
                 return
 
-    while found := TOKEN.search(html, at):
-        if found.start() > at:
-            stack[-1].content.append(unescape(html[at:found.start()]))
-        at = found.end()
-        ending, tag, attributes = found.groups()
-        if tag is None:
+    at = start = 0  # where to look for the next tag, and where the text before it starts
+    last = html.rfind(">")
+    while 0 <= (opening := html.find("<", at)) < last or html.startswith("<!--", opening if opening >= 0 else len(html)):
+        found = TOKEN.match(html, opening) or CUT_TAG.match(html, opening)
+        if not found:
+            at = opening + 1
+            continue
+        if opening > start:
+            stack[-1].content.append(unescape(html[start:opening]))
+        at = start = found.end()
+        if found.re is TOKEN and found[2] is None:
             continue
+        ending, tag, attributes = found.groups()
         tag = tag.lower()
         if ending:
             # An inline end tag never ends a block around it.
-            close({tag}, () if tag not in INLINE else {e.tag for e in stack if e.tag not in INLINE})
+            close((tag,), None if tag in INLINE else ())
             continue
-        if tag in CLOSES_P:
-            close({"p"}, {"td", "th", "table", "button", "object"})
+        if tag in CLOSES_P and stack[-1].in_p:
+            close(("p",))
         if tag in ENDS:
             close(*ENDS[tag])
         element = _Element(tag, attributes, stack[-1])
@@ -135,11 +170,12 @@ def parse(html: str) -> _Element:
         stack[-1].content.append(element)
         if tag in RAW_TEXT:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = start = end.end() if end else len(html)
         elif tag not in VOID:
             stack.append(element)
-    if at < len(html):
-        stack[-1].content.append(unescape(html[at:]))
+            open_tags[tag] += 1
+    if start < len(html):
+        stack[-1].content.append(unescape(html[start:]))
     _keep_article(articles)
     return root
 
@@ -168,7 +204,7 @@ def name_subtrees(root: _Element) -> None:
         for part in element.content:
             if isinstance(part, _Element) and (apart or part.tag not in INLINE) and any(
                     not isinstance(inner, str) or inner.strip() for inner in part.content):
-                fixed = part.tag in CONTAINERS and not (part.main and part.tag in TEXT_LISTS)
+                fixed = part.tag in CONTAINERS and not part.main
                 part.key = _number(part.node) & ~1 | (not fixed)
 
 
@@ -206,8 +242,9 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     """Main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``, ``n_removed`` (template subtrees of its host on it).
 
     A null or empty page has an empty text.  Pages without a host in their URL form one host.  Copies of one page count
-    once, so an article that a host shows at several addresses is not taken for its template.  A paragraph that recurs is
-    removed if more than QUOTED_SHARE of the host's pages have it.
+    once, so an article that a host shows at several addresses is not taken for its template.  What recurs is removed if
+    more than QUOTED_SHARE of the host's pages have it, or TEMPLATE_SHARE for a container outside articles.  Rows that share
+    an id, or have none, lose what is template in any of them.
     """
     @F.arrow_udf("struct<main long, nodes array<long>>")
     def subtrees(values: pa.Array) -> pa.Array:
@@ -237,7 +274,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     sizes = recurring.where("node = 0").select("host", F.col("pages").alias("all_pages"))
     quotable = F.col("node").bitwiseAND(F.lit(1)) == 1
     templates = written(recurring.where("node <> 0").join(sizes, "host")
-                        .where(~quotable | (F.col("pages") > QUOTED_SHARE * F.col("all_pages"))).select("host", "node"), "page-templates")
+                        .where(F.col("pages") > F.when(quotable, QUOTED_SHARE).otherwise(TEMPLATE_SHARE) * F.col("all_pages"))
+                        .select("host", "node"), "page-templates")
     of_page = written(nodes.join(templates, ["host", "node"]).groupBy("page").agg(F.collect_set("node").alias("removed")),
                       "page-removals")
     text = text_without("source", "removed")

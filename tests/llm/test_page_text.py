@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from rentwise.llm.page_text import extract_main_text, main_text, parse
@@ -23,6 +25,13 @@ ARTICLE = "<article><h1>Title &amp; more</h1><p>One<br>two <b>th</b>ree\n\n four
     ("<p>Page</p><aside><article>Teaser</article></aside>", "Page"),
     ("<article><section id='social-history'>a</section><h2 id='related-work'>b</h2><h2 id=search>c</h2><div class='comment-list'>d</div></article>", "a b c"),
     ("<article><section aria-label='Related work'>a</section><div class='post share-buttons'>b</div></article>", "a"),
+    ("<article><p class=it's>it's</p><p title = 'a > b' data-x=>b</p><a href=/x?a=1&b='2'>c</a></article>", "it's b c"),
+    ("<article><p>a</p><p title=\"never ended>b</p></article>", "a b"),
+    ("<p>a <b", "a <b"),
+    *((f"<article>Text<div class={name}>x</div></article>", "Text") for name in (
+        "user-comments", "comment-section", "commentlist", "top-menu", "left-sidebar", "ad-slot", "cookie-banner-wrapper", "userComments")),
+    *((f"<article>Text<div class={name}>x</div></article>", "Text x") for name in (
+        "has-sidebar", "related-work", "market-share", "with-comments", "shadow", "roadmap", "wrapper")),
 ])
 def test_main_text(html, text):
     assert main_text(parse(html)) == text
@@ -33,6 +42,15 @@ def test_deep_and_long_pages():
     assert main_text(parse("<p>" + "word " * 300_000)).count("word") == 300_000
 
 
+@pytest.mark.parametrize("part", ["<a ", "<div><b>x</b>", "<a b=\"", "</", "<div></p></i>", "<p><button><div>", "<li><ul><b>", "<!", "<![", "<x='"])
+def test_parsing_time_grows_with_the_length(part):
+    """Odd markup, repeated; a cost that grew with the square of the length would take minutes here."""
+    before = time.process_time()
+    parse(part * 40_000)
+    parse(part * 40_000 + ">")
+    assert time.process_time() - before < 20
+
+
 def page(i, body, extra=""):
     return f"<body><div class=x><div>Welcome to the site</div><span>{i}</span></div><div><p>{body}</p></div>{extra}</body>"
 
@@ -61,5 +79,15 @@ def test_paragraphs_of_a_template_are_removed_and_quotations_stay(spark):
     assert found == {i: f"Title {i} Story {i} is new" + " To be or not to be" * (i < 6) for i in range(20)}
 
 
+def test_containers_in_few_articles_of_a_large_host_stay(spark):
+    """Pages made up for the test: five of 200 articles share a passage in a div, outside or inside the article element."""
+    def body(i, shared):
+        return (f"<article><p>Story {i}</p>{shared}</article>" if i % 2 else f"<div><p>Story {i}</p></div>{shared}") + "<div>All rights reserved</div>"
+
+    rows = [(i, f"http://a.example/{i}", body(i, "<div><p>Quoted passage</p></div>" * (i < 10))) for i in range(200)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}" + " Quoted passage" * (i < 10) for i in range(200)}
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
