@@ -62,7 +62,7 @@ class _Archive:
     def __init__(self, folder: str, samples: list[bytes]):
         files, base = FileSystem.from_uri(folder)
         self.name, self.records, self.size = f"{uuid.uuid4().hex}.warc.zst", 0, 0
-        self.out = files.open_output_stream(f"{base}/{self.name}")
+        self.out = files.open_output_stream(f"{base}/{self.name}", compression=None)  # the name would make it compress once more
         dictionary = _dictionary(samples)
         if dictionary:
             content = dictionary.as_bytes()
@@ -153,7 +153,11 @@ def _number(uri: str | None) -> int | None:
 
 
 def parse(data: bytes) -> tuple:
-    """The fields of one record; raises ValueError where a header, a length or the digest is wrong."""
+    """The fields of one record of any type; raises ValueError where a header, a length or the digest is wrong.
+
+    The payload is what follows the HTTP headers, or the whole block of a record without any.  Its length and digest are
+    worked out where the record doesn't state them, and not checked where the payload was transferred in another encoding.
+    """
     head, separator, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -163,18 +167,25 @@ def parse(data: bytes) -> tuple:
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"{fields['warc-record-id']}: the block does not have the {length} bytes its header states")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    stated = next(int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest, revisit = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"] == "revisit"
-    if not revisit and (len(payload) != stated or sha1_base32(payload) != digest):
+    block, revisit, http = rest[:length], fields["warc-type"] == "revisit", {}
+    if fields.get("content-type", "").startswith("application/http"):
+        top, _, block = block.partition(b"\r\n\r\n")
+        http = {name.strip().lower(): value.strip() for name, _, value in (line.partition(b":") for line in top.split(b"\r\n")[1:])}
+    size = http.get(b"content-length", b"")
+    stated = int(size) if size.isdigit() and b"transfer-encoding" not in http else None if revisit else len(block)
+    algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    known = algorithm.lower() == "sha1" and b"transfer-encoding" not in http
+    if not revisit and (len(block) != stated or known and sha1_base32(block) != digest.upper()):
         raise ValueError(f"{fields['warc-record-id']}: the payload does not match its stated length or digest")
-    return (_number(fields["warc-record-id"]), fields["warc-type"], fields.get("warc-target-uri"),
-            _number(fields.get("warc-refers-to")), stated, digest, None if revisit else payload)
+    return (_number(fields["warc-record-id"]), fields["warc-type"], fields.get("warc-target-uri"), _number(fields.get("warc-refers-to")),
+            stated, digest or (None if revisit else sha1_base32(block)), None if revisit else block)
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """Read the records of the archives named in column ``archive``, one row each with the RECORD_FIELDS.
 
+    Records of any type are returned; those that another tool named have no ``record_id``.
+
     A revisit has the length and digest of the full payload, and a null ``payload``; with ``with_payload`` false, that
     column is always null.  A damaged archive fails the job rather than losing records.
     """
@@ -186,7 +197,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
         for batch in batches:
             for name in batch.column("archive").to_pylist():
                 rows, size = [], 0
-                with files.open_input_stream(f"{base}/{name}") as stream:
+                with files.open_input_stream(f"{base}/{name}", compression=None) as stream:
                     for data in frames(stream):
                         *fields, payload = parse(data)
                         rows.append((*fields, payload if with_payload else None))
