@@ -33,9 +33,13 @@ def alphabet_of(docs: DataFrame, text: Column | str) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"point": pa.array(seen.astype(np.int32)), "n": pa.array(total[seen])})
 
     counted = docs.select(text).mapInArrow(count, "point int, n long").groupBy("point").agg(F.sum("n").alias("n"))
+    return coded([row.point for row in counted.orderBy(F.desc("n"), "point").limit(ALPHABET - 2).collect()])
+
+
+def coded(points: list[int]) -> np.ndarray:
+    """Table from code point to code, for the characters with codes of their own, in order."""
     table = np.ones(0x110000, np.uint8)
-    for code, row in enumerate(counted.orderBy(F.desc("n"), "point").limit(ALPHABET - 2).collect()):
-        table[row.point] = code + 2
+    table[points] = np.arange(2, len(points) + 2)
     return table
 
 
