@@ -31,7 +31,7 @@ PARAPHRASED = 0.4  # share that, along with the answer, gives a paraphrase away
 STRETCH_WORDS = 8  # words, at least, of a stretch that is looked for alone; it is half of a longer item
 STRETCH_TELLING = 3  # telling words that a text has to share with it, unless it has nearly all its words
 STRETCH_WHOLE = 0.8  # share of all its words that is enough with fewer telling ones
-BLOCK = 4096  # passages, and pieces of items, compared at a time
+BLOCK = 1024  # passages, and pieces of items, compared at a time; all pairs in a block may be close
 ANSWER_WORDS = 8  # an item without an answer of its own is asked for its last words
 MAX_ITEMS = 100_000  # the benchmark's bound: it is held in every task
 
