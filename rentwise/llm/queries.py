@@ -24,7 +24,8 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by how much more it resembles the trusted documents than the whole corpus."""
-    return entropy_difference.entropy_difference(table(spark, folder, "documents"), trusted_documents(spark, folder))
+    return entropy_difference.entropy_difference(table(spark, folder, "documents"), trusted_documents(spark, folder),
+                                                 byte_bpe.rank_file())
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
