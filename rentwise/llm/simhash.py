@@ -23,6 +23,8 @@ from rentwise.llm.common import connected_components, written
 SEED = 42
 LEVELS = (40, 48, 56, 64)  # prefix bits of the tree's nodes below a bucket
 FRONTIER = 1 << 20  # pairs of query and node that are examined at once
+BLOCK_ROWS = 1 << 17  # fingerprints of a bucket that are compared with as many others at once
+GROUP = ("filing", "bucket", "low", "high")  # what is searched together: a bucket, or two blocks of a large one
 
 
 def fingerprint_of(text: str | None, shingle_words: int) -> int:
@@ -141,12 +143,12 @@ class _Index:
 
 
 def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that connect the near fingerprints of every bucket; rows come sorted by filing and rank."""
+    """Links (a, b) that connect the near fingerprints of every group; rows come sorted by group and rank."""
     def search(rows):
-        filing, bucket, ranks, docs = rows
+        *group, ranks, docs = rows
         new = np.ones(len(docs), bool)
-        new[1:] = (filing[1:] != filing[:-1]) | (bucket[1:] != bucket[:-1])
-        shared = ~new | ~np.append(new[1:], True)  # buckets of one fingerprint have nothing to compare
+        new[1:] = np.any([key[1:] != key[:-1] for key in group], axis=0)
+        shared = ~new | ~np.append(new[1:], True)  # groups of one fingerprint have nothing to compare
         if not shared.any():
             return
         ranks, docs, new = ranks[shared].view(np.uint64), docs[shared], new[shared]
@@ -161,13 +163,29 @@ def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.
         rows = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
         if not len(rows[0]):
             continue
-        last = (rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])  # this bucket may go on in the next batch
+        last = np.all([key == key[-1] for key in rows[:len(GROUP)]], axis=0)  # this group may go on in the next batch
         held = [column[last] for column in rows]
         yield from search([column[~last] for column in rows])
     if held is not None:
         yield from search(held)
 
 
+def _grouped(filed: DataFrame) -> DataFrame:
+    """Filed fingerprints with their GROUP: every bucket is one, and in a large one every pair of its blocks.
+
+    Two fingerprints of a bucket always meet in some group, and none holds much more than twice BLOCK_ROWS.
+    """
+    large = (filed.groupBy("filing", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+             .where("blocks > 1"))
+    # Large buckets grow in number with the corpus; the join splits their rows when they are skewed.
+    dealt = filed.join(written(large, "simhash-large-buckets").hint("merge"), ["filing", "bucket"], "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    paired = dealt.select("filing", "bucket", "rank", "doc", F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"), other)
+    return paired.select("filing", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "rank", "doc")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int, max_distance: int, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are connected by links of at most ``max_distance`` differing bits.
@@ -182,7 +200,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_distance: int, doc_i
     nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-nodes")
     filed = nodes.where("first IS NOT NULL").mapInArrow(lambda batches: _file(batches, max_distance), "filing int, bucket long, rank long, doc long")
     # Ranks are unsigned: within a bucket the top bits agree except the first, which the bucket column orders.
-    ordered = filed.repartition("filing", "bucket").sortWithinPartitions("filing", "bucket", "rank")
+    ordered = _grouped(filed).repartition(*GROUP).sortWithinPartitions(*GROUP, "rank")
     links = ordered.mapInArrow(lambda batches: _links(batches, max_distance), "a long, b long")
     groups = connected_components(links, "simhash-links")
     of_print = written(nodes.join(groups, F.col("first") == F.col("node"), "left")

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from rentwise.llm import simhash
 from rentwise.llm.common import connected_components
 from rentwise.llm.simhash import fingerprint_of, simhash_groups
 from tests.llm.util import smallest_reachable
@@ -23,7 +24,9 @@ def test_fingerprint_equals_plain_count(text):
     assert fingerprint_of(text, 3) == plain_fingerprint(text)
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [simhash.BLOCK_ROWS, 5])
+def test_groups_equal_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(simhash, "BLOCK_ROWS", block_rows)
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = []
