@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from rentwise.llm.byte_bpe import token_ids
+from rentwise.llm.byte_bpe import encoding, token_ids
 from rentwise.llm.common import written
 
 DISCOUNT = 0.75
@@ -22,15 +22,18 @@ BLOCK_TOKENS = 1 << 22  # documents are scored in blocks of about this many toke
 
 def pairs_of(ids: np.ndarray) -> np.ndarray:
     """One pair of tokens per token (it comes last), as a single number."""
+    ids = ids.astype(np.int64)
     before = np.empty(len(ids), np.int64)
     before[:1], before[1:] = START, ids[:-1]
     return (before << ID_BITS) + ids
 
 
-def _tokenized(rows: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id``, ``part``, ``ids`` and ``block`` of rows with ``words``; neighbouring rows share a block until it is full."""
-    schema = (StructType().add(rows.schema["doc_id"]).add(rows.schema["part"]).add("ids", ArrayType(IntegerType()))
-              .add("block", LongType()))
+def _tokenized(rows: DataFrame, ranks: bytes, kind: str) -> DataFrame:
+    """``doc_id``, ``part``, ``ids`` and ``block`` of rows with ``words``; neighbouring rows share a block until it is full.
+
+    The ids are packed as numbers of the numpy type ``kind``.
+    """
+    schema = StructType().add(rows.schema["doc_id"]).add(rows.schema["part"]).add("ids", "binary").add("block", "long")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 32, 0
@@ -38,14 +41,14 @@ def _tokenized(rows: DataFrame, ranks: bytes) -> DataFrame:
             words = batch.column("words")
             start, ids, held = 0, [], 0
             for row, value in enumerate(words, 1):
-                ids.append(token_ids(value.as_py() or "", ranks).astype(np.int32))
-                held += len(ids[-1])
+                found = token_ids(value.as_py() or "", ranks)
+                ids.append(found.astype(kind).tobytes())
+                held += len(found)
                 if row == len(words) or size + held >= BLOCK_TOKENS:
-                    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                     part = batch.slice(start, row - start)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("part"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))),
-                         pa.array(np.full(len(part), block))], ["doc_id", "part", "ids", "block"])
+                        [part.column("doc_id"), part.column("part"), pa.array(ids, pa.binary()), pa.array(np.full(len(part), block))],
+                        ["doc_id", "part", "ids", "block"])
                     size += held
                     if size >= BLOCK_TOKENS:
                         block, size = block + 1, 0
@@ -54,7 +57,7 @@ def _tokenized(rows: DataFrame, ranks: bytes) -> DataFrame:
     return rows.select("doc_id", "part", "words").mapInArrow(encode, schema)
 
 
-def _count_pairs(tokens: DataFrame) -> DataFrame:
+def _count_pairs(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each pair occurs in each block: ``block``, ``pair``, ``target`` (in target documents) and ``every``."""
     def tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         found, places = np.unique(np.concatenate(keys), return_inverse=True)
@@ -78,7 +81,7 @@ def _count_pairs(tokens: DataFrame) -> DataFrame:
                     if keys:
                         yield settled()
                     current, keys, counts, held = block, [], [], 0
-                ids = ids.values.to_numpy()
+                ids = np.frombuffer(ids.as_py(), kind)
                 keys.append((pairs_of(ids) << 1) + part)
                 counts.append(np.ones(len(ids), np.int64))
                 held += len(ids)
@@ -134,9 +137,11 @@ def entropy_difference(docs: DataFrame, target: DataFrame, ranks: bytes, doc_id:
     listed = written(target.select(F.col(doc_id).alias("doc_id")).distinct().withColumn("part", F.lit(1)), "entropy-target")
     # The list grows with the corpus, so the join is a shuffle at every size.
     parted = rows.join(listed.hint("merge"), "doc_id", "left").select("doc_id", "words", F.coalesce("part", F.lit(0)).alias("part"))
-    tokens = written(_tokenized(parted, ranks), "entropy-tokenized")
-    counted = written(_count_pairs(tokens), "entropy-counts")
-    losses = written(pair_losses(counted, len(ranks.split()) // 2), "entropy-losses")
+    tokenizer = encoding(ranks)
+    kind = "<u2" if tokenizer.max_token_value < 1 << 16 else "<u4"
+    tokens = written(_tokenized(parted, ranks, kind), "entropy-tokenized")
+    counted = written(_count_pairs(tokens, kind), "entropy-counts")
+    losses = written(pair_losses(counted, tokenizer.n_vocab), "entropy-losses")
     needed = counted.select("block", "pair").distinct().join(losses.hint("merge"), "pair")
     schema = (StructType().add(tokens.schema["doc_id"]).add("n_tokens", "long").add("target_loss", "double")
               .add("background_loss", "double"))
@@ -147,7 +152,7 @@ def entropy_difference(docs: DataFrame, target: DataFrame, ranks: bytes, doc_id:
         models = [known[name].to_numpy()[order] for name in ("target_loss", "background_loss")]
         sizes, means = [], ([], [])
         for ids in documents["ids"]:
-            places = np.searchsorted(pairs, pairs_of(ids.values.to_numpy()))
+            places = np.searchsorted(pairs, pairs_of(np.frombuffer(ids.as_py(), kind)))
             sizes.append(len(places))
             for found, model in zip(means, models):
                 found.append(float(model[places].mean(dtype=np.float64)) if len(places) else None)
