@@ -91,6 +91,18 @@ def write_generation(rows: DataFrame, path: str, generation: int) -> None:
          .partitionBy(GENERATION).parquet(path))
 
 
+def read_touched(spark: SparkSession, path: str, key: str, generation: int) -> DataFrame | None:
+    """Generation ``generation`` and the earlier rows in its range of ``key``, or None if it has no rows.
+
+    In a table whose generations are sorted by ``key``, a batch of recent keys does not read what is known of old ones.
+    """
+    table = read_table(spark, path)
+    if table is None:
+        return None
+    low, high = table.where(F.col(GENERATION) == generation).agg(F.min(key), F.max(key)).first()
+    return None if low is None else table.where((F.col(GENERATION) <= generation) & F.col(key).between(low, high))
+
+
 def compact(spark: SparkSession, path: str, key: str, version: str, out: str) -> DataFrame:
     """Write the current rows of the table at ``path`` as one generation at ``out``.
 

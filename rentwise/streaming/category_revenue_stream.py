@@ -1,45 +1,41 @@
 """Keep revenue per category up to date as payments and rental changes arrive.
 
-State is kept per rental: its newest version's copy and what has been paid for it.  A batch therefore yields only the
-amounts that it adds to copies or takes back from them, for instance when a newer version names another copy.  These are
-summed per category and added to the totals of the batch before, so earlier payments are never added up again.
+Every batch keeps its payments and rental versions as a generation of a table sorted by rental.  From there, the rentals that
+the batch names are looked up with what earlier batches knew of them.  A batch therefore yields only the amounts that it
+adds to copies or takes back from them, for instance when a newer version names another copy.  These are summed per category
+and added to the totals of the batch before, so payments of other rentals are never added up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentwise.plans.clean import film_category_pairs, rentals_with_film
 from rentwise.plans.revenue import MONEY_SUM
-from rentwise.sources.upsert import GENERATION, read_table, write_generation
-
-STATE = "version long, inventory_id long, cents long, payments array<long>"
-CHANGE = "inventory_id long, cents long, payments long"
-
-
-def _paid_per_copy(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Amounts moved to and from copies by one rental's new versions and payments."""
-    version, copy, cents, known = state.get if state.exists else (None, None, 0, [])
-    before, seen = (copy, cents, len(known)), set(known)
-    for part in parts:
-        for update, inventory_id, payment_id, amount in part[["version", "inventory_id", "payment_id", "cents"]].itertuples(index=False):
-            if pd.isna(payment_id):
-                if version is None or update > version:
-                    version, copy = int(update), int(inventory_id)
-            elif payment_id not in seen:
-                seen.add(int(payment_id))
-                cents += int(amount)
-    state.update((version, copy, cents, sorted(seen)))
-    after = (copy, cents, len(seen))
-    if before != after:
-        moved = [(c, sign * amount, sign * count) for sign, (c, amount, count) in ((-1, before), (1, after)) if c is not None and count]
-        yield pd.DataFrame(moved, columns=["inventory_id", "cents", "payments"])
+from rentwise.sources.upsert import GENERATION, read_table, read_touched, write_generation
+
+
+def _moved_amounts(facts: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch moves to and from copies: ``inventory_id``, ``cents`` and number of ``payments``, negative if taken back.
+
+    ``facts`` holds all that is known of the rentals by the end of the batch.
+    """
+    earlier = F.col(GENERATION) < batch_id
+    # Copies of a payment share its rental, so both steps work on one partitioning.  Versions have no payment_id.
+    known = facts.repartition("rental_id").groupBy("rental_id", "payment_id").agg(
+        F.max("cents").alias("cents"), F.min(GENERATION).alias("since"), F.max_by("inventory_id", "version").alias("copy"),
+        F.max_by(F.when(earlier, F.col("inventory_id")), F.when(earlier, F.col("version"))).alias("old_copy"))
+    paid, before = F.col("payment_id").isNotNull(), F.col("since") < batch_id
+    rentals = known.groupBy("rental_id").agg(
+        F.max("copy").alias("copy"), F.max("old_copy").alias("old_copy"),
+        F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"), F.count_if(paid).alias("payments"),
+        F.coalesce(F.sum(F.when(before, F.col("cents"))), F.lit(0)).alias("old_cents"), F.count_if(paid & before).alias("old_payments"))
+    changed = rentals.where("NOT (copy <=> old_copy) OR payments != old_payments")
+    sides = F.array(F.struct(F.col("copy").alias("inventory_id"), "cents", "payments"),
+                    F.struct(F.col("old_copy").alias("inventory_id"), (-F.col("old_cents")).alias("cents"), (-F.col("old_payments")).alias("payments")))
+    return changed.select(F.inline(sides)).where("inventory_id IS NOT NULL AND payments != 0")
 
 
 def maintain_category_revenue(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, film_category: DataFrame,
@@ -58,10 +54,13 @@ def maintain_category_revenue(payments: DataFrame, rentals: DataFrame, inventory
     nothing = F.lit(None).cast("long")
     events = (paid.withColumns({"version": nothing, "inventory_id": nothing})
                   .unionByName(versions.withColumns({"payment_id": nothing, "cents": nothing})))
-    moved = events.groupBy("rental_id").applyInPandasWithState(_paid_per_copy, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_copy = batch.groupBy("inventory_id").agg(F.sum("cents").alias("cents"), F.sum("payments").alias("payments"))
+        write_generation(batch.sortWithinPartitions("rental_id"), f"{path}/_facts", batch_id)
+        facts = read_touched(batch.sparkSession, f"{path}/_facts", "rental_id", batch_id)
+        if facts is None:
+            return
+        per_copy = _moved_amounts(facts, batch_id).groupBy("inventory_id").agg(F.sum("cents").alias("cents"), F.sum("payments").alias("payments"))
         change = (rentals_with_film(per_copy, inventory).groupBy("film_id").agg(F.sum("cents").alias("cents"), F.sum("payments").alias("payments"))
                   .join(film_category_pairs(film_category), "film_id").select("category_id", "cents", "payments"))
         totals = _totals(batch.sparkSession, path, batch_id)
@@ -69,7 +68,7 @@ def maintain_category_revenue(payments: DataFrame, rentals: DataFrame, inventory
         summed = rows.groupBy("category_id").agg(F.sum("cents").alias("cents"), F.sum("payments").alias("payments"))
         write_generation(summed.coalesce(1), path, batch_id)
 
-    writer = moved.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", f"{path}/_checkpoint")
+    writer = events.writeStream.foreachBatch(add).option("checkpointLocation", f"{path}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -117,3 +118,28 @@ def test_alerts_are_raised_once_and_withdrawn(spark, scratch):
         assert sorted((r.rental_id, r.action) for r in seen) == expected, number
     assert sorted((r.rental_id, str(r.return_date)[:10]) for r in overdue_alerts(spark, f"{scratch}/alerts").collect()) == [
         (2, "2024-01-06"), (4, "2024-01-09")]
+
+
+def many_rentals(spark, folder: str, count: int = 100_000):
+    """Made-up rentals of the tiny tables' copies, each changed once later, as a folder and a table."""
+    rows = spark.range(2 * count).selectExpr(
+        f"id % {count} AS rental_id", "timestamp'2024-01-01' AS rental_date", "(id + id div 7) % 4 + 1 AS inventory_id", "id % 9 AS customer_id",
+        f"if(id < {count}, NULL, timestamp'2024-01-01' + make_dt_interval(id % 8)) AS return_date", "1L AS staff_id",
+        f"timestamp'2024-01-02' + make_dt_interval(id div {count} * 9) AS last_update")
+    rows.repartition(2).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_many_payments_in_one_batch(spark, scratch):
+    t = tiny_tables(spark)
+    rental = many_rentals(spark, f"{scratch}/rental")
+    payment = rental.selectExpr("rental_id AS payment_id", "rental_id", "CAST(rental_id % 500 AS decimal(12,2)) / 100 AS amount").selectExpr(
+        "payment_id", "rental_id", "CAST(amount AS decimal(12,2)) AS amount")
+    payment.write.parquet(f"{scratch}/payment")
+    before = time.monotonic()
+    maintain_category_revenue(spark.readStream.schema(payment.schema).parquet(f"{scratch}/payment"),
+                              rental_changes(spark, f"{scratch}/rental", files_per_batch=1), t["inventory"], t["film_category"],
+                              f"{scratch}/totals").awaitTermination()
+    assert time.monotonic() - before < 40
+    expected = category_revenue(payment, current_rentals(rental), t["inventory"], t["film_category"], t["category"])
+    assert bag(rows_of(category_revenue_table(spark, f"{scratch}/totals", t["category"]))) == bag(rows_of(expected))
