@@ -1,24 +1,20 @@
 """Raise an alert for every rental kept too long, while changes to rentals keep arriving.
 
 The clock is the newest last_update seen so far in any rental.  A rental can become overdue in two ways: a new version says
-so, or the clock passes its due time while it is still out.  State is kept per rental (its newest version), so a batch
-yields each changed rental with its due time before and after; these changes are kept as a table sorted by due time.
-When the clock moves on, only the changes whose due time it has passed are read back.
+so, or the clock passes its due time while it is still out.  Every batch keeps its versions in a table sorted by rental, where
+the versions before them are looked up.  It yields each changed rental with its due time before and after; these changes are
+kept as a table sorted by due time.  When the clock moves on, only the changes whose due time it has passed are read back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentwise.operators.versions import latest_versions
 from rentwise.plans.rentals import MICROS_PER_DAY, OVERDUE_RENTALS_SQL
-from rentwise.sources.upsert import GENERATION, read_table, write_generation
+from rentwise.sources.upsert import GENERATION, read_table, read_touched, write_generation
 
 FIELDS = ("version", "customer_id", "film_id", "due", "returned")
 STATE = ", ".join(f"{name} long" for name in FIELDS)
@@ -26,17 +22,12 @@ CHANGE = f"rental_id long, {STATE}, " + ", ".join(f"old_{name} long" for name in
 EVENT = ("rental_id", "action", "customer_id", "film_id", "due", "returned")
 
 
-def _newest_version(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A rental's newest version with the one before it, if the batch brought a newer one."""
-    old = new = state.get if state.exists else (None,) * len(FIELDS)
-    for part in parts:
-        row = part.loc[part["version"].idxmax(), list(FIELDS)]
-        if new[0] is None or row["version"] > new[0]:
-            new = tuple(None if pd.isna(value) else int(value) for value in row)
-    if new != old:
-        state.update(new)
-        columns = ["rental_id", *FIELDS, *(f"old_{name}" for name in FIELDS)]
-        yield pd.DataFrame([(*key, *new, *old)], columns=columns).astype("Int64")
+def _changed_rentals(versions: DataFrame, batch_id: int) -> DataFrame:
+    """Rentals of which the batch brought a newer version, with that version and the newest of earlier batches (``old_``)."""
+    earlier = F.col(GENERATION) < batch_id
+    newest = [F.max_by(name, "version").alias(name) for name in FIELDS]
+    before = [F.max_by(F.when(earlier, F.col(name)), F.when(earlier, F.col("version"))).alias(f"old_{name}") for name in FIELDS]
+    return versions.groupBy("rental_id").agg(*newest, *before).where("old_version IS NULL OR version > old_version")
 
 
 def _overdue(due: str, returned: str, clock: int | None) -> Column:
@@ -56,11 +47,14 @@ def maintain_overdue_alerts(rentals: DataFrame, inventory: DataFrame, film: Data
     versions = (rentals.join(copies, "inventory_id", "left").join(film.select("film_id", "rental_duration"), "film_id", "left")
                        .select("rental_id", F.unix_micros("last_update").alias("version"), "customer_id", "film_id", due.alias("due"),
                                F.unix_micros("return_date").alias("returned")))
-    changes = versions.groupBy("rental_id").applyInPandasWithState(_newest_version, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_generation(batch.sortWithinPartitions("due"), f"{path}/changes", batch_id)
+        write_generation(batch.sortWithinPartitions("rental_id"), f"{path}/versions", batch_id)
+        versions = read_touched(spark, f"{path}/versions", "rental_id", batch_id)
+        if versions is None:
+            return
+        write_generation(_changed_rentals(versions, batch_id).sortWithinPartitions("due"), f"{path}/changes", batch_id)
         table = read_table(spark, f"{path}/changes")
         if table is None:
             return
@@ -82,7 +76,7 @@ def maintain_overdue_alerts(rentals: DataFrame, inventory: DataFrame, film: Data
         write_generation(events, f"{path}/events", batch_id)
         write_generation(spark.createDataFrame([(clock,)], "clock long").coalesce(1), f"{path}/clock", batch_id)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(judge).option("checkpointLocation", f"{path}/_checkpoint")
+    writer = versions.writeStream.foreachBatch(judge).option("checkpointLocation", f"{path}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -143,3 +143,14 @@ def test_many_payments_in_one_batch(spark, scratch):
     assert time.monotonic() - before < 40
     expected = category_revenue(payment, current_rentals(rental), t["inventory"], t["film_category"], t["category"])
     assert bag(rows_of(category_revenue_table(spark, f"{scratch}/totals", t["category"]))) == bag(rows_of(expected))
+
+
+def test_many_rentals_in_one_batch(spark, scratch):
+    t = tiny_tables(spark)
+    rental, film = many_rentals(spark, f"{scratch}/rental"), t["film"].withColumn("rental_duration", F.lit(3))
+    before = time.monotonic()
+    maintain_overdue_alerts(rental_changes(spark, f"{scratch}/rental", files_per_batch=1), t["inventory"], film, f"{scratch}/alerts").awaitTermination()
+    assert time.monotonic() - before < 40
+    late = current_rentals(rental).where("return_date > timestamp'2024-01-04'").select("rental_id", "customer_id", "return_date")
+    alerts = overdue_alerts(spark, f"{scratch}/alerts").select("rental_id", "customer_id", "return_date")
+    assert late.count() > 10_000 and late.exceptAll(alerts).count() == alerts.exceptAll(late).count() == 0
