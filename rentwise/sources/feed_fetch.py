@@ -15,6 +15,8 @@ retried task or a re-planned query does not fetch twice.
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+import itertools
 import json
 import time
 import urllib.error
@@ -39,6 +41,7 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 GROUP = 20  # responses handed over at once, which bounds the bodies a task holds
+MAX_WAITING = 1000  # requests of a task that wait to be sent again; with more, it sends no new ones
 
 
 class Transport(Protocol):
@@ -99,39 +102,50 @@ def fetch_by_date(requests: DataFrame, transport: Transport, data_url: str, toke
     ``data_url`` may contain ``{store_id}``, filled in per request, to address
     each store's feed.  A server error (5xx), a request to slow down (429) or a connection failure is retried
     up to ``retries`` times, waiting ``backoff`` seconds and doubling; the last
-    answer is kept.  ``renew`` gets a new token (:func:`get_token` with its
+    answer is kept.  Other requests are sent meanwhile, unless the feed asked to slow down.  ``renew`` gets a new token (:func:`get_token` with its
     arguments bound, say) when the feed answers 401 because the token has
     expired; the request is then sent once more.  Connection errors and timeouts become rows with a NULL
     status and the error class, so every requested pair is accounted for.
     """
-    def one(url: str, day: dt.date, headers: dict[str, str]) -> tuple[int | None, str | None, str | None]:
-        wait = backoff
-        retries_left = max(retries, 0)
-        for attempt in range(retries_left + 1):
-            try:
+    def ask(url: str, day: dt.date, headers: dict[str, str]) -> tuple[int | None, str | None, str | None]:
+        try:
+            status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
+            if status == 401 and renew is not None:
+                headers["Authorization"] = f"JWT {renew()}"
                 status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
-                if status == 401 and renew is not None:
-                    headers["Authorization"] = f"JWT {renew()}"
-                    status, body = transport.get_json(url, {"date": day.isoformat()}, headers, timeout)
-                answer = (status, body, None)
-            except Exception as err:  # network failures are reported as rows
-                status, answer = None, (None, None, type(err).__name__)
-            if attempt == retries_left or (status is not None and status < 500 and status != 429):
-                return answer
-            time.sleep(wait)
-            wait *= 2
-        return answer
+            return status, body, None
+        except Exception as err:  # network failures are reported as rows
+            return None, None, type(err).__name__
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         headers = {"Authorization": f"JWT {token}"}  # a renewed token serves the task's later requests
-        for batch in batches:
-            for start in range(0, len(batch), GROUP):
-                part, out = batch.iloc[start:start + GROUP], []
-                for store_id, day in zip(part["store_id"], part["request_date"]):
-                    day = pd.Timestamp(day).date()
-                    status, body, error = one(data_url.format(store_id=int(store_id)), day, headers)
-                    out.append((store_id, day, dt.datetime.now(dt.timezone.utc), status, body, error))
-                yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+        waiting: list[tuple[float, int, int, dt.date]] = []  # when to ask again, retries used, store and date; the earliest first
+        new = ((int(store_id), pd.Timestamp(day).date()) for batch in batches for store_id, day in zip(batch["store_id"], batch["request_date"]))
+        while True:
+            if waiting and (len(waiting) >= MAX_WAITING or waiting[0][0] <= time.monotonic()):
+                request = None
+            else:
+                request = next(new, None)
+            if request is not None:
+                used, (store_id, day) = 0, request
+            elif waiting:
+                due, used, store_id, day = heapq.heappop(waiting)
+                time.sleep(max(due - time.monotonic(), 0))
+            else:
+                return
+            status, body, error = ask(data_url.format(store_id=store_id), day, headers)
+            if used < retries and (status is None or status >= 500 or status == 429):
+                wait = backoff * 2 ** used
+                heapq.heappush(waiting, (time.monotonic() + wait, used + 1, store_id, day))
+                if status == 429:
+                    time.sleep(wait)
+            else:
+                yield store_id, day, dt.datetime.now(dt.timezone.utc), status, body, error
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = answers(batches)
+        while out := list(itertools.islice(rows, GROUP)):
+            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     pairs = requests.select(F.col("store_id").cast("bigint"), F.col("request_date").cast("date")).distinct()
     return pairs.repartition(partitions).mapInPandas(fetch, RESPONSE_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -175,6 +176,15 @@ def test_fetch_retries_server_errors(spark, scratch):
     assert sorted(r.status for r in none.collect()) == [503, 503]
 
 
+def test_failing_requests_do_not_hold_up_the_others(spark, scratch):
+    """Every made-up request fails once; waiting for each in turn would take over 30 seconds."""
+    requests = spark.createDataFrame([(1, D1 + dt.timedelta(days=i)) for i in range(60)], "store_id bigint, request_date date")
+    before = time.monotonic()
+    got = fetch_by_date(requests, FlakyFeed(scratch), "https://feed.invalid/stores/{store_id}/data", "tok", partitions=1, backoff=0.5).collect()
+    assert time.monotonic() - before < 20
+    assert [r.status for r in got] == [200] * 60 and len({r.request_date for r in got}) == 60
+
+
 class ExpiringFeed(MadeUpFeed):
     """Made-up feed whose first token has expired, and which asks for a pause once per date."""
 
