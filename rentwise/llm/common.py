@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwise.session import job_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and return the written table.
-
-    Cuts the lineage, survives lost executors, and gives joins a plain scan on that side, which adaptive
-    execution can split when a key is hot.
-    """
-    spark = df.sparkSession
-    path = job_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from rentwise.sources.tables import written
 
 
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentwise.plans.clean import CURRENT_RENTALS_SQL, rentals_with_film
 from rentwise.plans.revenue import utc_month
+from rentwise.sources.tables import written
 
 BUSIEST = 8  # customers kept apart when pairs of films are counted; each adds a bit to a film's set of them
 
@@ -52,23 +53,33 @@ def films_rented_together(current: DataFrame, inventory: DataFrame, k: int = 10,
     Pairs that only busy customers rented are ranked between the few different sets of bits.  Of the films with one set
     only the first ``k + 1`` by id can be among a film's ``k`` best, as the film itself may be one of them and any film
     that has more customers stands before them anyway.
+
+    What each customer rented is written once, as several steps need it.  Pairs with too few customers are dropped where they
+    are counted, before their two directions are sent on.
     """
-    rented = rentals_with_film(current.select("inventory_id", "customer_id"), inventory).select("customer_id", "film_id").distinct()
+    rented = written(rentals_with_film(current.select("inventory_id", "customer_id"), inventory).select("customer_id", "film_id").distinct(),
+                     "films-per-customer")
     sizes = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
     first = [row.customer_id for row in sizes.orderBy(F.desc("films"), "customer_id").limit(BUSIEST).collect()]
     bits = reduce(add, [F.max(F.when(F.col("customer_id") == c, 1 << i).otherwise(0)) for i, c in enumerate(first)], F.lit(0))
-    films = rented.groupBy("film_id").agg(bits.cast("int").alias("busy"))
-
-    others = (rented.where(~F.col("customer_id").isin(first)).groupBy("customer_id")
-                    .agg(F.sort_array(F.collect_set("film_id")).alias("films")))
-    pairs = (others.select(F.posexplode("films").alias("i", "film_id"), "films")
-                   .select("film_id", F.explode(F.expr("slice(films, i + 2, size(films))")).alias("other_film_id"))
-                   .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("n")))
+    films = written(rented.groupBy("film_id").agg(bits.cast("int").alias("busy")), "films-of-busy-customers")
     busy_there = films.select(F.col("film_id").alias("other_film_id"), F.col("busy").alias("busy_there"))
     shared = F.bit_count(F.col("busy").bitwiseAND(F.col("busy_there"))).cast("bigint")
-    counted = (pairs.join(films, "film_id").join(busy_there, "other_film_id")
-                    .select("film_id", "other_film_id", (F.col("n") + shared).alias("customer_count")))
-    counted = counted.unionByName(counted.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "customer_count"))
+
+    # Each film gets the rest of a customer's films as one list, which takes less space on the way than pairs.
+    others = (rented.where(~F.col("customer_id").isin(first)).join(films, "film_id").groupBy("customer_id")
+                    .agg(F.sort_array(F.collect_list(F.struct("film_id", "busy"))).alias("films")))
+    after = F.expr("slice(films, i + 2, size(films))")
+    lists = (others.select(F.posexplode("films").alias("i", "film"), "films").where("i + 1 < size(films)")
+                   .select("film.film_id", "film.busy", F.transform(after, lambda f: f.film_id).alias("others"),
+                           F.transform(after, lambda f: f.busy.cast("smallint")).alias("there"))
+                   .repartition("film_id"))
+    counted = (lists.select("film_id", "busy", F.inline(F.arrays_zip("others", "there")).alias("other_film_id", "busy_there"))
+                    .groupBy("film_id", "other_film_id").agg((F.count(F.lit(1)) + F.max(shared)).alias("customer_count"))
+                    .where(F.col("customer_count") >= least))
+    counted = counted.select(F.inline(F.array(
+        F.struct("film_id", "other_film_id", "customer_count"),
+        F.struct(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "customer_count"))))
 
     by_id = Window.partitionBy("busy_there").orderBy("other_film_id")
     leading = busy_there.where("busy_there > 0").withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k + 1).drop("_n")
@@ -81,8 +92,7 @@ def films_rented_together(current: DataFrame, inventory: DataFrame, k: int = 10,
 
     best = Window.partitionBy("film_id").orderBy(F.desc("customer_count"), "other_film_id")
     return (counted.unionByName(only_busy.select("film_id", "other_film_id", "customer_count"))
-                   .groupBy("film_id", "other_film_id").agg(F.max("customer_count").alias("customer_count"))
-                   .where(F.col("customer_count") >= least)
+                   .repartition("film_id").groupBy("film_id", "other_film_id").agg(F.max("customer_count").alias("customer_count"))
                    .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k))
 
 

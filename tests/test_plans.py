@@ -81,3 +81,8 @@ def test_reading_one_landed_date_prunes_partitions(spark, data_dir, scratch):
     text = plan_text(read_landed(spark, scratch).filter(F.col("request_date") == F.lit(day)))
     assert "PartitionFilters: [isnotnull(request_date" in text and str(day) in text
     assert isinstance(day, dt.date)
+
+
+def test_films_rented_together_reads_the_rentals_once(spark, data_dir):
+    root = data_dir / "sf0.001"
+    assert not [f for f in jobs.films_rented_together(spark, str(root)).inputFiles() if str(root) in f]
