@@ -25,9 +25,9 @@ from rentwise.llm.common import written
 ORDER = 4
 BEFORE = "\x02" * (ORDER - 1)  # stands before every text
 BLOCK_CHARS = 1 << 25  # documents that share one table of losses; larger blocks repeat fewer n-grams
-PIECE_CHARS = 1 << 22  # characters of a block that are packed, and later unpacked, at once
-SLICE_CHARS = 1 << 20  # characters that a task turns into n-grams at once
-HELD_NGRAMS = 1 << 21  # n-grams that a task gathers before it hands them on
+PIECE_CHARS = 1 << 20  # characters of a block that are packed, and later unpacked, at once
+SLICE_CHARS = 1 << 18  # characters that a task turns into n-grams at once
+HELD_NGRAMS = 1 << 19  # n-grams that a task gathers before it adds up equal ones, and hands them on if most differ
 TRAINING_DOCS = 400_000  # trusted documents (at most, on average) that train the models; their ids are sent to all tasks
 KEPT_SHARE = 0.98  # share of the trusted documents outside the training text that a language's threshold keeps
 FACTORS = np.array([xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(ORDER)], np.uint64)
@@ -118,10 +118,10 @@ def _count_ngrams(blocks: DataFrame) -> DataFrame:
     def merged(parts: list[tuple]) -> tuple:
         numbers, n, langs, characters = (np.concatenate(part) for part in zip(*parts))
         first, n = _distinct(numbers, n)
-        return n, langs[first], characters[first]
+        return numbers[first], n, langs[first], characters[first]
 
     def table(block: int, parts: list[tuple], names: list[str]) -> pa.RecordBatch:
-        n, langs, characters = merged(parts)
+        _, n, langs, characters = merged(parts)
         text = characters.astype("<u4").tobytes().decode("utf-32-le")
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(n), block)), pa.array(names).take(pa.array(langs)),
@@ -145,8 +145,10 @@ def _count_ngrams(blocks: DataFrame) -> DataFrame:
                     first, n = _distinct(numbers, training[places][holders])
                     parts.append((numbers[first], n, langs[places][holders[first]], windows[starts[first]]))
                     if sum(len(part[0]) for part in parts) > HELD_NGRAMS:
-                        yield table(current, parts, list(names))
-                        parts = []
+                        parts = [merged(parts)]
+                        if len(parts[0][0]) > HELD_NGRAMS // 2:
+                            yield table(current, parts, list(names))
+                            parts = []
         if parts:
             yield table(current, parts, list(names))
 

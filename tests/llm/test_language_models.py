@@ -119,6 +119,15 @@ def test_perplexities_equal_brute_force_in_small_blocks(spark, monkeypatch):
     assert [r.perplexity for r in found if r.lang == "c"] == [None]
 
 
+def test_equal_ngrams_are_added_up_before_they_are_handed_on(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "PIECE_CHARS", 10)
+    monkeypatch.setattr(quality_model, "HELD_NGRAMS", 30)
+    docs = spark.createDataFrame([(i, "a", True, "abcdabcd") for i in range(100)], "doc_id int, lang string, training boolean, words string")
+    counted = quality_model._count_ngrams(quality_model._in_blocks(docs.coalesce(1))).collect()
+    assert sorted((r.gram, r.n) for r in counted) == [
+        ("\x02\x02\x02a", 100), ("\x02\x02ab", 100), ("\x02abc", 100), ("abcd", 200), ("bcda", 100), ("cdab", 100), ("dabc", 100)]
+
+
 def test_accepts_held_out_documents_like_the_trusted(spark):
     rows = [(i, text, "a") for i, text in corpus(random.Random(3))] + [(900 + i, "other words", None) for i in range(3)]
     rows += [(1000, None, "a"), (1001, "", "a")]
