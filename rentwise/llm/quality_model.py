@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentwise.llm.common import written
+from rentwise.operators.broadcast import bounded_broadcast
 
 ORDER = 4
 BEFORE = "\x02" * (ORDER - 1)  # stands before every text
@@ -28,8 +29,8 @@ BLOCK_CHARS = 1 << 25  # documents that share one table of losses; larger blocks
 PIECE_CHARS = 1 << 20  # characters of a block that are packed, and later unpacked, at once
 SLICE_CHARS = 1 << 18  # characters that a task turns into n-grams at once
 HELD_NGRAMS = 1 << 19  # n-grams that a task gathers before it adds up equal ones, and hands them on if most differ
-TRAINING_DOCS = 400_000  # trusted documents (at most, on average) that train the models; their ids are sent to all tasks
-KEPT_SHARE = 0.98  # share of the trusted documents outside the training text that a language's threshold keeps
+SENT_IDS = 1 << 20  # ids of trusted documents that are sent to all tasks; if there are more, texts and ids are shuffled
+KEPT_SHARE = 0.98  # share of a language's trusted documents that its threshold keeps
 FACTORS = np.array([xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(ORDER)], np.uint64)
 
 
@@ -103,17 +104,17 @@ def _runs(numbers: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _distinct(numbers: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct number, and the sum of its ``n``."""
+    """A place of each distinct number, and the sum of its rows of ``n``, column by column."""
     found = pa.array(numbers).dictionary_encode()
     kinds, places = found.indices.to_numpy(), np.empty(len(found.dictionary), np.int64)
     places[kinds] = np.arange(len(kinds))
-    return places, np.bincount(kinds, n, len(places))
+    return places, np.stack([np.bincount(kinds, column, len(places)) for column in n.T], axis=1)
 
 
 def _count_ngrams(blocks: DataFrame) -> DataFrame:
-    """The n-grams of each block: ``block``, ``lang``, ``gram`` and ``n``, how often it occurs in training documents.
+    """The n-grams of each block: ``block``, ``lang``, ``gram``, and how often it occurs where ``training`` is true and false.
 
-    An n-gram can have several rows in a block; their counts add up.
+    These counts are ``n`` and ``n_false``; documents where it is null add 0.  An n-gram can have several rows in a block; their counts add up.
     """
     def merged(parts: list[tuple]) -> tuple:
         numbers, n, langs, characters = (np.concatenate(part) for part in zip(*parts))
@@ -125,8 +126,8 @@ def _count_ngrams(blocks: DataFrame) -> DataFrame:
         text = characters.astype("<u4").tobytes().decode("utf-32-le")
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(n), block)), pa.array(names).take(pa.array(langs)),
-             pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()), pa.array(n.astype(np.int64))],
-            ["block", "lang", "gram", "n"])
+             pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()), *(pa.array(column.astype(np.int64)) for column in n.T)],
+            ["block", "lang", "gram", "n", "n_false"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, names = None, [], {}
@@ -138,7 +139,7 @@ def _count_ngrams(blocks: DataFrame) -> DataFrame:
                 current, rows = block, _unpacked(documents.as_py())
                 langs = np.array([names.setdefault(name, len(names)) for name in rows.column("lang").to_pylist()])
                 seeds = np.array([_language_number(name) for name in names], np.uint64)
-                training = np.array([bool(flag) for flag in rows.column("training").to_pylist()])
+                training = np.array([(flag is True, flag is False) for flag in rows.column("training").to_pylist()])
                 for places, pieces in _slices(rows.column("words").to_pylist()):
                     numbers, holders, starts, points = _ngrams(pieces, seeds[langs[places]])
                     windows = np.lib.stride_tricks.sliding_window_view(points, ORDER)
@@ -152,7 +153,7 @@ def _count_ngrams(blocks: DataFrame) -> DataFrame:
         if parts:
             yield table(current, parts, list(names))
 
-    return blocks.mapInArrow(count, "block long, lang string, gram string, n long")
+    return blocks.mapInArrow(count, "block long, lang string, gram string, n long, n_false long")
 
 
 def ngram_losses(counted: DataFrame) -> DataFrame:
@@ -198,13 +199,17 @@ def ngram_losses(counted: DataFrame) -> DataFrame:
 
 
 def _measure(blocks: DataFrame, known: DataFrame, schema: StructType) -> DataFrame:
-    """``schema``'s columns of all documents and their ``perplexity`` per character, by the losses known to their block."""
+    """``schema``'s columns of all documents and their ``perplexity`` per character, by the losses known to their block.
+
+    Where ``training`` is true, ``loss_false`` counts; where it is false, ``loss``; where it is null, the mean of both.
+    """
     def measure(packed: pa.Table, known: pa.Table) -> pa.Table:
         langs = known["lang"].to_pylist()
         seeds = {name: _language_number(name) for name in set(langs)}
         points = np.frombuffer("".join(known["gram"].to_pylist()).encode("utf-32-le"), "<u4").reshape(-1, ORDER)
         numbers = pa.array((points * FACTORS).sum(axis=1, dtype=np.uint64) + np.array([seeds[name] for name in langs], np.uint64))
-        losses = known["loss"].to_numpy()
+        own_loss, other = known["loss"].to_numpy(), known["loss_false"].to_numpy()
+        losses, models = np.stack([(own_loss + other) / 2, other, own_loss]), {None: 0, True: 1, False: 2}
         results = []
         for data in packed["documents"]:
             documents = _unpacked(data.as_py())
@@ -212,9 +217,12 @@ def _measure(blocks: DataFrame, known: DataFrame, schema: StructType) -> DataFra
             rows = [row for row, name in enumerate(names) if name in seeds]
             texts = documents["words"].take(pa.array(rows, pa.int64())).to_pylist()
             own, sums, found = np.array([seeds[names[row]] for row in rows], np.uint64), np.zeros(len(rows)), [None] * len(names)
+            training = documents["training"].to_pylist()
+            model = np.array([models[training[row]] for row in rows], np.int64)
             for places, pieces in _slices(texts):
                 grams, holders, _, _ = _ngrams(pieces, own[places])
-                np.add.at(sums, places, np.bincount(holders, losses[pc.index_in(pa.array(grams), numbers).to_numpy()], len(places)))
+                np.add.at(sums, places, np.bincount(holders, losses[model[places][holders], pc.index_in(pa.array(grams), numbers).to_numpy()],
+                                                      len(places)))
             for row, text, total in zip(rows, texts, sums):
                 found[row] = float(np.exp(total / len(text)))
             results.append(pa.table([*(documents[name] for name in schema.names), pa.array(found, pa.float64())],
@@ -225,34 +233,43 @@ def _measure(blocks: DataFrame, known: DataFrame, schema: StructType) -> DataFra
         measure, StructType([*schema.fields]).add("perplexity", "double"))
 
 
-def perplexities(docs: DataFrame) -> DataFrame:
+def perplexities(docs: DataFrame, crossed: bool = False) -> DataFrame:
     """``doc_id``, ``lang``, ``training`` and ``perplexity`` of all rows with text.
 
     ``docs`` has ``doc_id``, ``lang`` (not null), ``words`` and ``training``, true for the documents that train their
     language's model.  The perplexity is per character, and null in a language without training text.
+
+    ``crossed`` also trains a model of the documents where ``training`` is false.  Either half is then measured by the
+    other's model, so that no document is measured by a model that knows it, and the rest by the mean of both models'
+    losses.  A language needs text in both halves.
     """
     rows = docs.where(F.length("words") > 0).select("doc_id", "lang", "training", "words")
     blocks = written(_in_blocks(rows), "quality-blocks")
     counted = written(_count_ngrams(blocks), "quality-counts")
-    known = counted.select("block", "lang", "gram").join(ngram_losses(counted), ["lang", "gram"])
-    return _measure(blocks, known.select("block", "lang", "gram", "loss"), rows.drop("words").schema)
+    losses = ngram_losses(counted)
+    if crossed:
+        others = ngram_losses(counted.select("lang", "gram", F.col("n_false").alias("n"))).withColumnRenamed("loss", "loss_false")
+        losses = losses.join(others, ["lang", "gram"])
+    else:
+        losses = losses.withColumn("loss_false", F.col("loss"))
+    known = counted.select("block", "lang", "gram").join(losses, ["lang", "gram"])
+    return _measure(blocks, known.select("block", "lang", "gram", "loss", "loss_false"), rows.drop("words").schema)
 
 
 def accepted_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        lang: str = "lang") -> DataFrame:
     """Documents that read like trusted text: ``doc_id``, ``lang``, ``perplexity`` and the ``threshold`` of their language.
 
-    ``trusted`` lists trusted documents by ``doc_id``.  Half of them, or about TRAINING_DOCS if that is fewer, are picked
-    by hash and train the models of their languages; the others set the threshold, a quantile of their perplexities.  Documents without text are rejected.  A
-    null language is a language of its own; one without trusted text to train on and to set a threshold has nothing to
-    reject by, so its documents are kept, with nulls.  Rows with the same id are judged each on its own.
+    ``trusted`` lists trusted documents by ``doc_id``.  All of them train the models and set the thresholds: they are halved
+    by hash, each half is measured by the model of the other, and a quantile of all these perplexities is the threshold.
+    Documents without text are rejected.  A null language is a language of its own; one without trusted text in both halves
+    has nothing to reject by, so its documents are kept, with nulls.  Rows with the same id are judged each on its own.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("words"))
     listed = written(trusted.select(F.col(doc_id).alias("doc_id")).distinct(), "quality-trusted")
-    share = min(0.5, TRAINING_DOCS / max(listed.count(), 1))
-    training = listed.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).withColumn("training", F.lit(True))
-    scored = written(perplexities(rows.join(F.broadcast(training), "doc_id", "left")), "quality-scores")
-    thresholds = written(scored.where("training IS NULL").join(listed, "doc_id").groupBy("lang")
+    halves = listed.withColumn("training", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    scored = written(perplexities(rows.join(bounded_broadcast(halves, SENT_IDS), "doc_id", "left"), crossed=True), "quality-scores")
+    thresholds = written(scored.where("training IS NOT NULL").groupBy("lang")
                          .agg(F.percentile_approx("perplexity", KEPT_SHARE, 100_000).alias("threshold")), "quality-thresholds")
     kept = scored.join(thresholds, "lang", "left").where("threshold IS NULL OR perplexity <= threshold")
     return kept.select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "perplexity", "threshold")

@@ -128,6 +128,19 @@ def test_equal_ngrams_are_added_up_before_they_are_handed_on(spark, monkeypatch)
         ("\x02\x02\x02a", 100), ("\x02\x02ab", 100), ("\x02abc", 100), ("abcd", 200), ("bcda", 100), ("cdab", 100), ("dabc", 100)]
 
 
+def test_all_training_documents_train_and_are_held_out(spark):
+    """Each half is measured by the other half's model, and all others by the mean of both models' losses."""
+    rng = random.Random(7)
+    rows = [(i, "a", made_up(rng, ["ab", "b", "é"], rng.randint(1, 5)), [True, False, None][i % 3]) for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id int, lang string, words string, training boolean")
+    found = {r.doc_id: r.perplexity for r in perplexities(frame, crossed=True).collect()}
+    models = {half: brute_force_kneser_ney([text for *_, text, training in rows if training is half]) for half in (True, False)}
+    for i, _, text, training in rows:
+        grams = [("\x02" * 3 + text)[at:at + 4] for at in range(len(text))]
+        losses = [-sum(math.log(model(gram)) for gram in grams) / len(grams) for half, model in models.items() if half is not training]
+        assert math.isclose(found[i], math.exp(sum(losses) / len(losses)), rel_tol=1e-4)
+
+
 def test_accepts_held_out_documents_like_the_trusted(spark):
     rows = [(i, text, "a") for i, text in corpus(random.Random(3))] + [(900 + i, "other words", None) for i in range(3)]
     rows += [(1000, None, "a"), (1001, "", "a")]
