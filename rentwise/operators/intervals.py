@@ -10,22 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwise.sources.tables import written
+
 FOREVER = 2**63 - 1
+TASK_ROWS = 500_000  # periods, or their starts and ends, that a task sorts
 
 
 def _end_or_forever(end: str) -> Column:
     return F.coalesce(F.col(end), F.lit(FOREVER))
 
 
+def _dealt(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` written, and dealt by key to as many tasks as its rows need.
+
+    Periods take some forty times the room in a task that they take in a shuffle, whose bytes say too little about it.
+    """
+    rows = written(df, "periods")
+    return rows.repartition(rows.count() // TASK_ROWS + 1, *keys)
+
+
 def merge_periods(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """The longest unbroken periods per key: overlapping and touching periods become one.
 
     One sort per key: a period opens a new run when it starts after everything before it has ended.  Runs are numbered
-    and reduced in the same partitioning, so the whole step costs a single shuffle.  Periods must end after they start.
+    and reduced in the same partitioning, so the whole step costs a single shuffle of the written periods.  Periods must end after they start.
     """
     by_start = Window.partitionBy(*keys).orderBy(start, end)
     before = F.max(_end_or_forever(end)).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (df.select(*keys, start, end)
+    runs = (_dealt(df.select(*keys, start, end), keys)
               .withColumn("_opens", (before.isNull() | (F.col(start) > before)).cast("int"))
               .withColumn("_run", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0))))
     return (runs.groupBy(*keys, "_run")
@@ -41,8 +53,8 @@ def periods_with_all(df: DataFrame, keys: Sequence[str], start: str, end: str, n
     """
     change = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
                                F.struct(F.col(end).alias("at"), F.lit(-1).alias("step"))))
-    steps = (df.select(*keys, change.alias("c")).select(*keys, "c.at", "c.step").where("at IS NOT NULL")
-               .repartition(*keys).groupBy(*keys, "at").agg(F.sum("step").alias("step")))
+    steps = (_dealt(df.select(*keys, change.alias("c")).select(*keys, "c.at", "c.step").where("at IS NOT NULL"), keys)
+               .groupBy(*keys, "at").agg(F.sum("step").alias("step")))
     by_time = Window.partitionBy(*keys).orderBy("at")
     holding = F.sum("step").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
     full = steps.join(needed.select(*keys, count), list(keys)).withColumn("_full", holding == F.col(count))

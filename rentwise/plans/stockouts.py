@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rentwise.operators.asof import join_latest_before
 from rentwise.operators.intervals import FOREVER, merge_periods, periods_with_all
 from rentwise.plans.clean import CURRENT_RENTALS_SQL
-from rentwise.plans.feed import USABLE_ITEMS_SQL, product_id_of, winning_fetches
+from rentwise.plans.feed import USABLE_ITEMS_SQL, winning_fetches
+from rentwise.sources.tables import written
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -78,12 +79,12 @@ def stock_feed_accuracy(stock_feed: DataFrame, current: DataFrame, inventory: Da
     copies = _copies(inventory)
     periods = _stockouts(copy_absences(current), copies)
     last_day = _day(F.col("out_until") - 1)
-    days = merge_periods(periods.select("store_id", "film_id", _day("out_from").alias("first_day"), (last_day + 1).alias("after")),
-                         ["store_id", "film_id"], "first_day", "after")
+    # Written, as both lookups below read them: a task then sorts for one step at a time, and the work is done once.
+    days = written(merge_periods(periods.select("store_id", "film_id", _day("out_from").alias("first_day"), (last_day + 1).alias("after")),
+                                 ["store_id", "film_id"], "first_day", "after"), "stockout-days")
 
-    pairs = winning_fetches(stock_feed).select("store_id", "request_date", "items", F.unix_date("request_date").cast("bigint").alias("day"))
-    reported = (pairs.select("store_id", "request_date", "day", F.explode("items").alias("item"))
-                     .select("store_id", "request_date", "day", product_id_of().alias("film_id"))
+    pairs = winning_fetches(stock_feed).select("store_id", "request_date", "records", F.unix_date("request_date").cast("bigint").alias("day"))
+    reported = (pairs.select("store_id", "request_date", "day", F.explode("records.product_id").alias("film_id"))
                      .where("film_id IS NOT NULL").distinct())
     looked_up = join_latest_before(reported, days, ["store_id", "film_id"], "day", "first_day")
     was_out = F.col("match").isNotNull() & (F.coalesce("match.after", F.lit(FOREVER)) > F.col("day"))

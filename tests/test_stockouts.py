@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from rentwise.operators import intervals
+from rentwise.plans.feed import winning_fetches
 from rentwise.plans.stockouts import film_stockout_periods, stock_feed_accuracy, stockout_transfer_options
 from tests.tiny_tables import ts
 
@@ -85,3 +87,17 @@ def test_feed_accuracy_counts_every_report_once(spark):
         reported = set() if (row.store_id, day) == (2, 0) else {1, 2, 77}
         held = {f for _, f, s in copies if s == row.store_id}
         assert row[2:] == (len(reported), len(reported & out), len(reported - held), len((reported & held) - out), len(out - reported))
+
+
+def test_more_periods_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "TASK_ROWS", 100)
+    periods = spark.range(1000).selectExpr("id % 200 AS copy", "id AS a", "id + 1 AS b")
+    merged = intervals.merge_periods(periods, ["copy"], "a", "b")
+    assert merged.rdd.getNumPartitions() == 11 and merged.count() == 1000
+
+
+def test_bodies_are_reduced_to_records_before_the_newest_is_picked(spark):
+    feed = spark.createDataFrame([(1, 1, START.date(), START, 200, '[{"product_id": "7", "date": "2024-03-01", "note": "long"}, 5]')],
+                                 "fetch_id long, store_id long, request_date date, fetched_at timestamp, status int, body string")
+    row = winning_fetches(feed).first()
+    assert not {"items", "body"} & set(row.asDict()) and [tuple(r) for r in row.records] == [(7, START.date()), (None, None)]
