@@ -1,9 +1,9 @@
 """Personal data in texts: direct identifiers by pattern, and the terms that give them away by co-occurrence.
 
-A term near an identifier discloses it as far as seeing the term makes the identifier likely.  The measure is their
-pointwise mutual information over the whole corpus, as a share of all the information in the identifier: 1 means that
-the term occurs in no other document.  Most identifiers occur once, so a name that recurs, each time near another one,
-is also measured against all identifiers together.  All steps are DataFrame operations.
+A term discloses an identifier of its document as far as seeing the term makes the identifier likely, wherever in the
+text the two stand.  The measure is their pointwise mutual information over the whole corpus, as a share of all the
+information in the identifier: 1 means that the term occurs in no other document.  Most identifiers occur once, so a name
+that recurs, each time with another one, is also measured against all identifiers together.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from rentwise.llm.common import written
 
 UNSEEN = 1  # documents added to those that hold a term, as if it stood in them away from every identifier
 DISCLOSURE = 0.9  # share of an identifier's information from which on a term is sanitised
-CONTEXT_CHARS = 80  # on each side of an identifier
-ANY = ""  # stands for all identifiers together
 
 PART_MATCHES = 256  # matches of one text that are gathered at a time
 
@@ -100,70 +98,86 @@ def _valid_spans(number: int, kind: str) -> Column:
         match.value.alias("value")))
 
 
-def find_identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``spans`` (array of start, kind number, end, value; ordered) of every document's identifiers."""
-    df = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("words"))
+def _with_spans(rows: DataFrame) -> DataFrame:
+    """Add ``spans`` (array of start, kind number, end, value; ordered): the identifiers in column ``words``."""
+    df = rows
     for kind, pattern in PATTERNS.items():
         df = _located(df, "words", pattern, kind, SIGNS[kind])
     lists = [_valid_spans(number, kind) for number, kind in enumerate(PATTERNS)]
-    return df.select("doc_id", F.array_sort(F.concat(*lists)).alias("spans"))
-
-
-def _near_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Terms around each identifier: ``doc_id``, ``value``, ``term`` (lower case), ``start``, ``end``; whole words only."""
-    one = docs.join(spans.where(F.size("spans") > 0), "doc_id").select("doc_id", "words", F.explode("spans").alias("s"))
-    start, end = F.col("s.start"), F.col("s.end")
-    before = F.substring("words", F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-    after = F.substring("words", end + 1, F.lit(CONTEXT_CHARS))
-    # A word that the edge of the context may have cut is blanked out; offsets stay.
-    cut_left = F.when(start > CONTEXT_CHARS, F.length(F.regexp_extract(before, r"^\S*", 0))).otherwise(0)
-    cut_right = F.when(F.length(after) == CONTEXT_CHARS, F.length(F.regexp_extract(after, r"\S*$", 0))).otherwise(0)
-    sides = F.array(F.struct((F.greatest(start - CONTEXT_CHARS, F.lit(0)) + cut_left).alias("at"),
-                             F.substring(before, cut_left + 1, F.lit(CONTEXT_CHARS)).alias("part")),
-                    F.struct(end.alias("at"), F.substring(after, F.lit(1), F.length(after) - cut_right).alias("part")))
-    parts = one.select("doc_id", F.col("s.value").alias("value"), F.explode(sides).alias("side")).select("doc_id", "value", "side.*")
-    found = _located(parts, "part", TERM, "terms").select("doc_id", "value", "at", F.explode("terms").alias("t"))
-    start = F.col("at") + F.col("t.start")
-    return found.select("doc_id", "value", F.lower("t.value").alias("term"), start.alias("start"),
-                        (start + F.length("t.value")).alias("end"), F.col("t.value").alias("original"))
+    return df.select(*rows.columns, F.array_sort(F.concat(*lists)).alias("spans"))
+
+
+def find_identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``spans`` (array of start, kind number, end, value; ordered) of every document's identifiers."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("words"))
+    return _with_spans(rows).select("doc_id", "spans")
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms`` (array of start, value): all terms in column ``words``, which end at white space or an identifier."""
+    df = rows.withColumn("_rest", F.col("words"))
+    for kind, pattern in PATTERNS.items():
+        # Line breaks take an identifier's place: offsets stay, and no pattern matches across them.
+        pieces = F.zip_with(F.split("_rest", pattern, -1), F.regexp_extract_all("_rest", F.lit(pattern), F.lit(0)), lambda between, match: F.concat(
+            between, F.when(match.isNull(), "").when(VALID[kind](match), F.repeat(F.lit("\n"), F.length(match))).otherwise(match)))
+        df = df.withColumn("_rest", F.when(F.col("_rest").rlike(SIGNS[kind]), F.array_join(pieces, "")).otherwise(F.col("_rest")))
+    return _located(df, "_rest", TERM, "terms").drop("_rest")
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """All spans to sanitise in every document: ``doc_id``, ``spans`` (array of start, kind, end, value).
 
     ``kind`` is a position in KINDS; spans are ordered by start, then kind, with offsets in code points and the end
-    exclusive.  Spans of different kinds may overlap.  A null or empty text has no spans.  ``docs`` holds each id once.
+    exclusive.  Spans of different kinds may overlap.  A null or empty text has no spans.  Rows with the same id count as
+    documents of their own.
 
-    A term seen once, near an identifier seen once, counts as telling from about a thousand documents on; in fewer, any
-    word may be rare by chance.
+    Every term of a document with an identifier is measured, and a telling one is a span wherever it stands there.  A term
+    found in one document only, with an identifier found only there, counts as telling from about a thousand documents on;
+    in fewer, any word may be rare by chance.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("words"))
-    spans = written(find_identifiers(rows, text="words"), "personal-identifiers")
-    near = written(_near_terms(rows, spans).withColumn("value", F.explode(F.array("value", F.lit(ANY)))), "personal-contexts")
-    together = written(near.groupBy("value", "term").agg(F.countDistinct("doc_id").alias("both")), "personal-ties")
-    of_value = written(spans.select("doc_id", F.explode(F.array_distinct(F.transform("spans", lambda s: s.value))).alias("value"))
-                       .groupBy("value").agg(F.count("*").alias("with_value")), "personal-values")
+    has_any = F.size("spans") > 0
+    spans = written(_with_spans(rows).select(F.monotonically_increasing_id().alias("row"), "doc_id", "spans",
+                                             F.when(has_any, F.col("words")).alias("words")), "personal-identifiers")
+    identified = spans.where(has_any)
+    total, with_any = max(spans.count(), 1), identified.count()
+    terms = written(_with_terms(identified.select("row", "words")).select("row", "terms"), "personal-terms")
+    places = terms.select("row", F.explode("terms").alias("t")).withColumn("word", F.xxhash64(F.lower("t.value")))
+
+    # Identifiers that stand in the same documents tell the same, so one of them is enough.
+    values = identified.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: s.value))).alias("value"))
+    of_value = values.groupBy("value").agg(F.count("*").alias("with_value"), F.bit_xor(F.xxhash64("row")).alias("documents"))
+    groups = written(values.join(of_value, "value").select("row", "with_value", "documents").distinct(), "personal-values")
+    most = groups.agg(F.max("with_value")).first()[0] or 0
+
+    def tells(both, with_value):
+        """The mutual information's share, solved for how likely the term makes the identifier."""
+        return both / (F.col("with_term") + UNSEEN) >= F.pow(with_value / F.lit(float(total)), F.lit(1 - disclosure))
+
     # How many documents hold each word, counted by its hash before the shuffle.
     words = F.explode(F.array_distinct(F.split(F.lower("words"), r"\P{L}+")))
-    of_term = written(rows.select(words.alias("term")).groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("with_term")),
-                      "personal-words")
-    total, with_any = max(rows.count(), 1), spans.where(F.size("spans") > 0).count()
-
-    def tells(with_value):
-        """The mutual information's share, solved for how likely the term makes the identifier."""
-        return F.col("likely") >= F.pow(with_value / F.lit(float(total)), F.lit(1 - disclosure))
-
-    # An identifier is in at least the documents that have the term near it, which rules out common words early.
-    ties = written(together.withColumn("word", F.xxhash64("term")).join(of_term, "word")
-                   .withColumn("likely", F.col("both") / (F.col("with_term") + UNSEEN)).where(tells(F.col("both")))
-                   .select("value", "term", "likely"), "personal-likely-ties")
-    of_one = ties.where(F.col("value") != ANY).join(of_value, "value").where((F.col("with_value") < total) & tells(F.col("with_value")))
-    of_any = ties.where((F.col("value") == ANY) & tells(F.lit(with_any)))
-    telling = written(of_one.select("value", "term").unionByName(of_any.select("value", "term")), "personal-telling-terms")
-    terms = (near.join(telling, ["value", "term"]).groupBy("doc_id").agg(F.collect_set(F.struct(
-        "start", F.lit(len(PATTERNS)).alias("kind"), "end", F.col("original").alias("value"))).alias("terms")))
-    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
-    return spans.join(terms, "doc_id", "left").select("doc_id", every.alias("spans"))
+    of_word = rows.select(words.alias("term")).groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("with_term"))
+    held = places.select("row", "word").distinct()
+    # An identifier is in at least the documents that it shares with a term, which rules out common words early.
+    shared = F.least("with_identifier", F.lit(most))
+    rare = written(held.groupBy("word").agg(F.count("*").alias("with_identifier")).join(of_word, "word")
+                   .withColumn("tells_any", tells(F.col("with_identifier"), F.lit(with_any)))
+                   .where(F.col("tells_any") | tells(shared, shared)), "personal-rare-terms")
+    candidates = written(held.join(rare, "word").select("row", "word", "with_term", "tells_any"), "personal-candidates")
+
+    pairs = written(candidates.where("NOT tells_any").join(groups, "row")
+                    .where(tells(F.least("with_value", "with_term"), F.col("with_value")))
+                    .select("row", "word", "with_term", "with_value", "documents"), "personal-pairs")
+    tie = ["word", "with_term", "with_value", "documents"]
+    ties = pairs.groupBy(tie).agg(F.count("*").alias("both")).where(tells(F.col("both"), F.col("with_value")))
+    telling = candidates.where("tells_any").select("row", "word").unionByName(pairs.join(ties, tie).select("row", "word")).distinct()
+
+    start = F.col("t.start")
+    found = places.join(telling, ["row", "word"]).groupBy("row").agg(F.collect_list(F.struct(
+        start.alias("start"), F.lit(len(PATTERNS)).alias("kind"), (start + F.length("t.value")).alias("end"),
+        F.col("t.value").alias("value"))).alias("found"))
+    every = F.when(F.col("found").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "found")))
+    return spans.join(found, "row", "left").select("doc_id", every.alias("spans"))
 
 
 def sanitise(text: Column | str, spans: Column | str) -> Column:

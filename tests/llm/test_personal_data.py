@@ -77,6 +77,28 @@ def test_terms_near_identifiers_that_occur_once(spark):
     assert values == {i: ["Quimby", f"Zor{name}", f"box{i}@mail.example"] for i, name in enumerate(names)}
 
 
+def test_telling_terms_are_found_anywhere_in_a_text(spark):
+    """Made-up names and addresses: the names stand far from every address, one twice, one right before an address."""
+    far = "some plain words with more " * 40
+    rows = [(i, f"Zorblax {far}box{i}@mail.example {far}then Zorblax, {far}Quimby:+1 555 010 00{i} {far}") for i in range(10, 15)]
+    rows += [(i, f"then {far}") for i in range(20, 1200)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0").collect()
+    values = {r.doc_id: [s.value for s in r.spans] for r in found}
+    assert values == {i: ["Zorblax", f"box{i}@mail.example", "Zorblax", "Quimby", f"+1 555 010 00{i}"] for i in range(10, 15)}
+    assert all(dict(rows)[r.doc_id][s.start:s.end] == s.value for r in found for s in r.spans)
+
+
+def test_terms_of_an_identifier_shared_by_some_documents(spark):
+    """Made-up text: most documents have an address of their own; "Zorblax" stands with one that three documents share."""
+    far = "some plain words with more " * 10
+    rows = [(i, f"{far} u{i}@mail.example") for i in range(1500)]
+    rows += [(i, f"Zorblax {far} desk@mail.example and u{i}@mail.example") for i in range(1500, 1503)]
+    rows += [(1503, f"Zorblax {far}"), (1504, f"and {far}")]
+    found = {r.doc_id: [s.value for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1502] == ["Zorblax", "desk@mail.example", "and", "u1502@mail.example"]
+    assert found[3] == ["u3@mail.example"] and found[1503] == found[1504] == []
+
+
 def test_overlapping_spans_and_empty_table(spark):
     row = spark.createDataFrame([("+14111111111111111 x",)], "text string").select(sanitise("text", F.expr(
         "array(named_struct('start', 0, 'kind', 3, 'end', 5, 'value', ''), named_struct('start', 1, 'kind', 2, 'end', 18, 'value', ''))")).alias("t"))
