@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import bz2
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from rentwise.llm.common import written
 from rentwise.operators.broadcast import bounded_broadcast
+from rentwise.session import job_dir
 
 ORDER = 4
 BEFORE = "\x02" * (ORDER - 1)  # stands before every text
@@ -82,7 +84,7 @@ def _unpacked(documents: bytes) -> pa.RecordBatch:
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """``block`` and ``documents``: neighbouring rows, compressed, share a block until it is full.
 
-    Texts travel twice, to a table and to their n-grams' losses; compressed, they take a third of the space.
+    Texts are written once more to be read twice; compressed, they take a third of the space.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, size = TaskContext.get().partitionId() << 32, 0
@@ -97,6 +99,16 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pack, "block long, documents binary")
 
 
+def _written_by_block(blocks: DataFrame) -> DataFrame:
+    """Write ``blocks`` in buckets of whole blocks and return them, so that a later grouping by block need not shuffle the texts."""
+    spark, name = blocks.sparkSession, f"quality_blocks_{uuid.uuid4().hex}"
+    (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", job_dir(spark, "quality-blocks")).format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # an external table: only its catalog entry goes, the files stay
+    return table
+
+
 def _runs(numbers: np.ndarray) -> list[tuple[int, int]]:
     """Start and end of each run of equal numbers."""
     edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
@@ -244,7 +256,7 @@ def perplexities(docs: DataFrame, crossed: bool = False) -> DataFrame:
     losses.  A language needs text in both halves.
     """
     rows = docs.where(F.length("words") > 0).select("doc_id", "lang", "training", "words")
-    blocks = written(_in_blocks(rows), "quality-blocks")
+    blocks = _written_by_block(_in_blocks(rows))
     counted = written(_count_ngrams(blocks), "quality-counts")
     losses = ngram_losses(counted)
     if crossed:

@@ -128,6 +128,16 @@ def test_equal_ngrams_are_added_up_before_they_are_handed_on(spark, monkeypatch)
         ("\x02\x02\x02a", 100), ("\x02\x02ab", 100), ("\x02abc", 100), ("abcd", 200), ("bcda", 100), ("cdab", 100), ("dabc", 100)]
 
 
+def test_texts_are_not_shuffled_to_their_losses(spark):
+    rows = [(i, "a", True, "abcdabcd") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, lang string, training boolean, words string")
+    tables = {t.name for t in spark.catalog.listTables()}
+    measured = perplexities(docs)
+    plan = measured._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 1 and plan.count("Exchange hashpartitioning(block") == 1
+    assert measured.count() == 20 and {t.name for t in spark.catalog.listTables()} == tables
+
+
 def test_all_training_documents_train_and_are_held_out(spark):
     """Each half is measured by the other half's model, and all others by the mean of both models' losses."""
     rng = random.Random(7)
